@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_UTC = F.lit(" +00:00")
+_UTC = " +00:00"
 
 
 def event_time(raw: Column) -> Column:
     s = F.trim(raw)
     plain = F.when(
         s.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"),
-        F.try_to_timestamp(F.concat(s, _UTC), F.lit("yyyy-MM-dd HH:mm:ss XXX")),
+        F.try_to_timestamp(F.concat(s, F.lit(_UTC)), F.lit("yyyy-MM-dd HH:mm:ss XXX")),
     )
     iso = F.when(
         s.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{3})?Z$"),
@@ -32,7 +32,7 @@ def event_time(raw: Column) -> Column:
     ctime_body = F.regexp_replace(F.regexp_replace(s, r"^[A-Za-z]{3} +", ""), " +", " ")
     ctime = F.when(
         s.rlike(r"^[A-Za-z]{3} +[A-Za-z]{3} +\d{1,2} \d{2}:\d{2}:\d{2} \d{4}$"),
-        F.try_to_timestamp(F.concat(ctime_body, _UTC), F.lit("MMM d HH:mm:ss yyyy XXX")),
+        F.try_to_timestamp(F.concat(ctime_body, F.lit(_UTC)), F.lit("MMM d HH:mm:ss yyyy XXX")),
     )
     return F.coalesce(plain, iso, epoch_ms, ctime)
 

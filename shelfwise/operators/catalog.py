@@ -178,16 +178,31 @@ def merge_review_submissions(reviews: DataFrame, new_reviews: DataFrame) -> Data
     The winning submission sets the review's values; ``helpful`` is kept from
     the stored review (null for new ids) and ``reviewTime`` is derived from
     the winner's time. Replaying the same batch gives the same store.
+
+    One full outer join on id: the deduplicated store and the per-id winners
+    are both already partitioned by id, so the join adds no shuffle.
     """
-    store = reviews.dropDuplicates(["id"])
-    latest = latest_review_submissions(new_reviews)
-    kept = store.join(latest.select("id"), "id", "left_anti")
-    updated = latest.join(store.select("id", "helpful"), "id", "left").select(
-        "id", "asin", "helpful", "overall", "reviewText",
-        review_time_text(F.col("unixReviewTime")).alias("reviewTime"),
-        "reviewerID", "reviewerName", "summary", "unixReviewTime",
+    store = reviews.dropDuplicates(["id"]).alias("s")
+    latest = latest_review_submissions(new_reviews).alias("l")
+    joined = store.join(latest, F.col("s.id") == F.col("l.id"), "full_outer")
+    submitted = F.col("l.id").isNotNull()
+
+    def pick(name: str) -> Column:
+        return F.when(submitted, F.col(f"l.{name}")).otherwise(F.col(f"s.{name}")).alias(name)
+
+    return joined.select(
+        F.coalesce(F.col("l.id"), F.col("s.id")).alias("id"),
+        pick("asin"),
+        F.col("s.helpful").alias("helpful"),
+        pick("overall"),
+        pick("reviewText"),
+        F.when(submitted, review_time_text(F.col("l.unixReviewTime")))
+        .otherwise(F.col("s.reviewTime")).alias("reviewTime"),
+        pick("reviewerID"),
+        pick("reviewerName"),
+        pick("summary"),
+        pick("unixReviewTime"),
     )
-    return kept.select(*updated.columns).unionByName(updated)
 
 
 def books_missing_details(books: DataFrame, details: DataFrame) -> DataFrame:

@@ -15,12 +15,12 @@ def _reviews(spark: SparkSession, root: str, *cols: str) -> DataFrame:
     return load_table(spark, root, "reviews").select(*cols)
 
 
-def _review_texts(spark: SparkSession, root: str) -> DataFrame:
+def review_texts(spark: SparkSession, root: str) -> DataFrame:
     return spread(_reviews(spark, root, "asin", "reviewText"))
 
 
 def _book_term_counts(spark: SparkSession, root: str) -> DataFrame:
-    return text.term_counts(text.tokenize(_review_texts(spark, root)))
+    return text.term_counts(text.tokenize(review_texts(spark, root)))
 
 
 # The whitespace tokenizer in SQL: every piece of the text between maximal
@@ -45,7 +45,7 @@ scores AS (
 
 def corpus_word_counts(spark: SparkSession, root: str) -> DataFrame:
     """Occurrences of every distinct token over all review text."""
-    return text.word_counts(text.tokenize(_review_texts(spark, root)))
+    return text.word_counts(text.tokenize(review_texts(spark, root)))
 
 
 CORPUS_WORD_COUNTS_SQL = "WITH" + TOKENS_SQL + """
@@ -90,16 +90,17 @@ WORD_IDF_SQL = "WITH" + TOKENS_SQL + """
 SELECT word, document_frequency, ln((SELECT n FROM n_docs) / document_frequency) AS idf FROM df"""
 
 
-def tfidf_book_reviews(spark: SparkSession, root: str) -> DataFrame:
+def book_tfidf(spark: SparkSession, root: str) -> DataFrame:
     """tf-idf of each word of each book's pooled reviews.
 
-    Columns ``asin, word, doc_length, tf, idf, tfidf``; see
-    :func:`write_tfidf_report` for the CSV folder and its download copy.
+    Columns ``asin, word, doc_length, tf, idf, tfidf``;
+    :func:`shelfwise.plans.jobs.tfidf_book_reviews` writes them as a CSV
+    folder with a download copy.
     """
     return text.tfidf(_book_term_counts(spark, root))
 
 
-TFIDF_BOOK_REVIEWS_SQL = "WITH" + TOKENS_SQL + """
+BOOK_TFIDF_SQL = "WITH" + TOKENS_SQL + """
 SELECT asin, word, doc_length, tf, idf, tf * idf AS tfidf FROM scores"""
 
 
@@ -131,7 +132,7 @@ FROM idf ORDER BY rank LIMIT 20"""
 
 def least_relevant_terms(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The ``k`` lowest tf-idf (book, word) pairs, as the original job displays them."""
-    scores = tfidf_book_reviews(spark, root)
+    scores = book_tfidf(spark, root)
     top = text.top_ranked(scores, [F.asc("tfidf"), F.asc("asin"), F.asc("word")], k)
     return top.select(F.col("rank").cast("int"), "asin", "word", "tfidf")
 
@@ -144,7 +145,7 @@ FROM scores ORDER BY rank LIMIT 20"""
 
 def book_keywords(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` highest tf-idf words of each book."""
-    scores = tfidf_book_reviews(spark, root)
+    scores = book_tfidf(spark, root)
     ranked = text.top_per_group(scores, ["asin"], [F.desc("tfidf"), F.asc("word")], k)
     return ranked.select("asin", F.col("rank").cast("int"), "word", "tfidf")
 
@@ -170,7 +171,7 @@ def review_text_search(spark: SparkSession, root: str, query: str = "zenul annea
         .where(F.col("word") != "")
     )
     # The query's words are a handful of rows, so they are broadcast.
-    scores = tfidf_book_reviews(spark, root).join(F.broadcast(query_words), "word", "left_semi")
+    scores = book_tfidf(spark, root).join(F.broadcast(query_words), "word", "left_semi")
     per_book = scores.groupBy("asin").agg(F.sum("tfidf").alias("score")).where(F.col("score") > 0)
     top = text.top_ranked(per_book, [F.desc("score"), F.asc("asin")], k)
     return top.select(F.col("rank").cast("int"), "asin", "score")

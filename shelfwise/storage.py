@@ -36,3 +36,29 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never used folder path under the shared root for one run."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def new_output_run(out_dir: str) -> str:
+    """A fresh folder for one run's output below ``out_dir``."""
+    return f"{out_dir.rstrip('/')}/run-{uuid.uuid4().hex}"
+
+
+def commit_run(spark: SparkSession, out_dir: str, run_dir: str) -> None:
+    """Record ``run_dir`` as the current output of ``out_dir``.
+
+    Called only after every write of the run has succeeded, so readers never
+    see a partial result. The record is an append to ``out_dir/_commits``;
+    nothing is overwritten or deleted, and earlier runs stay until the
+    caller's retention removes them.
+    """
+    from pyspark.sql import functions as F
+    row = spark.range(1).select(
+        F.lit(run_dir).alias("run_dir"), F.current_timestamp().alias("committed_at")
+    )
+    row.write.mode("append").parquet(f"{out_dir.rstrip('/')}/_commits")
+
+
+def current_run(spark: SparkSession, out_dir: str) -> str:
+    """The folder of the latest committed run of ``out_dir``."""
+    commits = spark.read.parquet(f"{out_dir.rstrip('/')}/_commits")
+    return commits.orderBy(commits.committed_at.desc()).first()["run_dir"]

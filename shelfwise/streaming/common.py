@@ -76,7 +76,8 @@ def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
 def all_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Every row appended by :func:`write_batch_partition` (empty if nothing was written)."""
     try:
-        return spark.read.schema(schema.add("batch_id", "long")).parquet(path).drop("batch_id")
+        with_batch = StructType(list(schema.fields)).add("batch_id", "long")
+        return spark.read.schema(with_batch).parquet(path).drop("batch_id")
     except Exception as err:  # the folder does not exist before the first batch
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return spark.createDataFrame([], schema)
