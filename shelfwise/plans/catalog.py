@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import catalog, insights, quality
+from shelfwise.operators import catalog, insights, pages, quality
 from shelfwise.sources.tables import load_table
 
 # Genre of a document in SQL: last element of its first category path.
@@ -321,3 +321,15 @@ WITH t AS (
   UNION ALL SELECT asin, book_title FROM book_details WHERE book_title IS NOT NULL AND asin IS NOT NULL),
 w AS (SELECT DISTINCT unnest(regexp_split_to_array(lower(title), '[^\p{L}\p{Nd}]+')) AS word, asin FROM t)
 SELECT word, list_sort(list(asin)) AS asins FROM w WHERE word <> '' GROUP BY word"""
+
+
+def extract_details_from_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Title and author of every stored product page."""
+    return pages.extract_details(load_table(spark, root, "book_pages"))
+
+
+def write_page_details(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Extract page details and write them as a details table for backfilling."""
+    details = pages.as_book_details(extract_details_from_pages(spark, root))
+    details.write.parquet(out_dir)
+    return spark.read.parquet(out_dir)
