@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.catalog import clean_price, genre
+from shelfwise.functions.catalog import genre
 from shelfwise.operators.reviews import distinct_reviews, is_star_rating, review_stats
 from shelfwise.operators.text import top_ranked
 
@@ -239,5 +239,5 @@ __all__ = [
     "sort_by_reviews", "sort_by_genre", "books_to_add", "append_books",
     "rejected_book_submissions", "reviews_to_add", "rejected_review_submissions",
     "latest_review_submissions", "merge_review_submissions", "books_missing_details",
-    "latest_details", "backfill_details", "clean_price", "with_genre",
+    "latest_details", "backfill_details", "with_genre",
 ]

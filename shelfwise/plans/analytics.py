@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.text import whitespace_tokens
 from shelfwise.operators import stats, text
 from shelfwise.sources.tables import load_table, spread
+from shelfwise.storage import shared_root
 
 
 def _reviews(spark: SparkSession, root: str, *cols: str) -> DataFrame:
@@ -23,6 +24,19 @@ def _book_term_counts(spark: SparkSession, root: str) -> DataFrame:
     return text.term_counts(text.tokenize(review_texts(spark, root)))
 
 
+def shared_term_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Term counts materialized once in the shared checkpoint folder.
+
+    tf, document lengths, document frequencies and N all read the counts;
+    without this each would scan and tokenize the review text again (the
+    branches differ after filter pushdown, so no exchange is reused). The
+    counts are far smaller than the text, and a checkpoint on shared storage
+    survives the loss of an executor.
+    """
+    shared_root(spark)
+    return _book_term_counts(spark, root).checkpoint()
+
+
 # The whitespace tokenizer in SQL: every piece of the text between maximal
 # runs of the six ASCII white-space characters, empty pieces included.
 TOKENS_SQL = r"""
@@ -72,7 +86,7 @@ SELECT n AS n_documents FROM n_docs"""
 
 def book_term_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Share of each word in its book's tokens."""
-    return text.term_frequency(_book_term_counts(spark, root))
+    return text.term_frequency(shared_term_counts(spark, root))
 
 
 BOOK_TERM_FREQUENCY_SQL = "WITH" + TOKENS_SQL + """
@@ -83,7 +97,7 @@ FROM term_counts t JOIN doc_len d ON t.asin = d.asin WHERE t.asin IS NOT NULL"""
 
 def word_idf(spark: SparkSession, root: str) -> DataFrame:
     """Document frequency and unsmoothed idf of every word, one row per word."""
-    return text.inverse_document_frequency(_book_term_counts(spark, root))
+    return text.inverse_document_frequency(shared_term_counts(spark, root))
 
 
 WORD_IDF_SQL = "WITH" + TOKENS_SQL + """
@@ -97,7 +111,7 @@ def book_tfidf(spark: SparkSession, root: str) -> DataFrame:
     :func:`shelfwise.plans.jobs.tfidf_book_reviews` writes them as a CSV
     folder with a download copy.
     """
-    return text.tfidf(_book_term_counts(spark, root))
+    return text.tfidf(shared_term_counts(spark, root))
 
 
 BOOK_TFIDF_SQL = "WITH" + TOKENS_SQL + """
