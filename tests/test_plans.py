@@ -19,5 +19,11 @@ def test_pearson_plan_is_native(spark, sf001):
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):
+    from shelfwise.operators import text
+    counts = text.term_counts(text.tokenize(analytics.review_texts(spark, sf001)))
+    assert "ReadSchema: struct<asin:string,reviewText:string>" in _plan(counts)
+
+
+def test_tfidf_scans_text_once(spark, sf001):
     plan = _plan(analytics.book_tfidf(spark, sf001))
-    assert "ReadSchema: struct<asin:string,reviewText:string>" in plan
+    assert plan.count("reviewText") == 0 and plan.count("Scan parquet") == 0
