@@ -38,9 +38,12 @@ def single_space_length(text: Column) -> Column:
 
 
 def word_set(text: Column) -> Column:
-    """Distinct lower-cased whitespace tokens of ``text`` without the empty token."""
-    lowered = F.transform(whitespace_tokens(text), lambda t: F.lower(t))
-    return F.array_distinct(F.filter(lowered, lambda t: t != F.lit("")))
+    """Distinct lower-cased whitespace tokens of ``text`` without the empty token.
+
+    Lower-casing the text before splitting gives the same tokens (no white
+    space appears or disappears) without a per-token function.
+    """
+    return F.array_distinct(F.array_remove(whitespace_tokens(F.lower(text)), ""))
 
 
 def normalize_spaces(value: Column) -> Column:

@@ -93,3 +93,12 @@ def test_compressed_copy_reads_back(spark, tmp_dir):
     from pyspark.sql.types import StructType
     back = delimited.read_round_trip(spark, f"{tmp_dir}/gz", StructType.fromJson(df.schema.jsonValue()))
     assert sorted(r.a for r in back.collect()) == [str(i) for i in range(5)]
+
+
+def test_compressed_copy_holds_same_rows(spark, tmp_dir):
+    df = _review_rows(spark)
+    delimited.write_round_trip(df, f"{tmp_dir}/plain", sep="\t")
+    delimited.compressed_copy(spark, f"{tmp_dir}/plain", f"{tmp_dir}/gz")
+    assert any(name.endswith(".gz") for name in os.listdir(f"{tmp_dir}/gz"))
+    back = delimited.read_tsv(spark, f"{tmp_dir}/gz", REVIEWS)
+    assert sorted(back.collect()) == sorted(df.collect())
