@@ -74,3 +74,12 @@ def load_table_keyed(
         stored = read_table_in_ranges(spark, url, table, key, properties=props).select(key)
         fresh = fresh.join(stored, key, "left_anti")
     fresh.write.mode("append").jdbc(url, table, properties=props)
+
+
+def load_csv_to_table(
+    spark: SparkSession, path: str, schema, url: str, table: str, key: str = "id",
+    properties: dict | None = None, sep: str = "\t",
+) -> None:
+    """Bulk-load a folder of delimited parts (round-trip dialect) into ``table``, key kept unique."""
+    from shelfwise.sources.delimited import read_round_trip
+    load_table_keyed(read_round_trip(spark, path, schema, sep=sep), url, table, key, properties)
