@@ -3,11 +3,14 @@
 Every iteration is a join and an aggregation; the result of each is
 checkpointed to the cluster's shared checkpoint folder, which cuts the
 lineage (plans stay small, and a lost executor costs one iteration, not all).
-Only one number per iteration - the largest change - reaches the driver.
+The edges, the same in every iteration, are partitioned by source once and
+cached, so iterations shuffle only per-node values. Only one number per
+iteration - the largest change - reaches the driver.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +31,10 @@ def list_nodes(books: DataFrame, relation: str) -> DataFrame:
     return books.select("asin").unionByName(listed).where(F.col("asin").isNotNull()).distinct()
 
 
+def _partitions(spark) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
              max_iter: int = 200) -> DataFrame:
     """``(asin, pagerank)`` at the fixed point; ranks sum to 1.
@@ -36,14 +43,23 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     where ``dangling`` is the rank held by nodes without out-edges. Iterates
     until no rank changes by more than ``tol`` relative to itself.
     """
-    shared_root(nodes.sparkSession)
+    spark = nodes.sparkSession
+    shared_root(spark)
+    parts = _partitions(spark)
     v = nodes.count()
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    weighted = edges.join(out_deg, "src").select("src", "dst", (1.0 / F.col("out")).alias("w")).checkpoint()
+    # Edges are hash-partitioned by source once and cached (a cached relation
+    # keeps its partitioning, a checkpointed one does not), so the
+    # per-iteration join moves only the ranks, never the edges. A lost cache
+    # block is recomputed from the short edge lineage.
+    weighted = (
+        edges.join(out_deg, "src").select("src", "dst", (1.0 / F.col("out")).alias("w"))
+        .repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    )
     has_out = out_deg.select(F.col("src").alias("asin"), F.lit(True).alias("has_out"))
     ranks = nodes.select("asin", F.lit(1.0 / v).alias("rank")).join(has_out, "asin", "left").select(
         "asin", "rank", F.coalesce("has_out", F.lit(False)).alias("has_out")
-    ).checkpoint()
+    ).repartition(parts, "asin").checkpoint()
     for _ in range(max_iter):
         dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         contrib = weighted.join(ranks.select(F.col("asin").alias("src"), "rank"), "src").groupBy("dst").agg(
@@ -59,6 +75,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         ranks = new.drop("old")
         if change < tol:
             break
+    weighted.unpersist()
     return ranks.select("asin", F.col("rank").alias("pagerank"))
 
 
@@ -71,10 +88,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
     component, and jumping shortens chains, so rounds grow with the log of
     the component diameter rather than the diameter itself.
     """
-    shared_root(nodes.sparkSession)
+    spark = nodes.sparkSession
+    shared_root(spark)
+    parts = _partitions(spark)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    undirected = both.distinct().checkpoint()
-    labels = nodes.select("asin", F.col("asin").alias("label")).checkpoint()
+    undirected = both.distinct().repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    labels = nodes.select("asin", F.col("asin").alias("label")).repartition(parts, "asin").checkpoint()
     for _ in range(max_iter):
         neighbour_min = undirected.join(labels.select(F.col("asin").alias("src"), "label"), "src").groupBy("dst").agg(
             F.min("label").alias("nl")
@@ -89,5 +108,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
         labels = jumped.drop("old")
         if changed == 0:
             break
+    undirected.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("asin", F.col("label").alias("component"), "size")
