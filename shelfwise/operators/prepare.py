@@ -1,6 +1,6 @@
 """Preparation steps of the analytics, as small reusable transformations.
 
-These are the cleaning rules the two original analytics apply: drop or keep
+These are the cleaning rules the two review analytics apply: drop or keep
 columns by name, drop incomplete rows, fill missing text, narrow prices to
 32-bit floats, keep positive values, stack part tables and take distinct keys.
 """

@@ -145,7 +145,7 @@ FROM idf ORDER BY rank LIMIT 20"""
 
 
 def least_relevant_terms(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    """The ``k`` lowest tf-idf (book, word) pairs, as the original job displays them."""
+    """The ``k`` lowest tf-idf (book, word) pairs, ascending: the least distinctive words."""
     scores = book_tfidf(spark, root)
     top = text.top_ranked(scores, [F.asc("tfidf"), F.asc("asin"), F.asc("word")], k)
     return top.select(F.col("rank").cast("int"), "asin", "word", "tfidf")

@@ -27,7 +27,7 @@ def _clean(s):
     return _decode(s).strip(" \t\n\r\f\x0b") or None
 
 
-def _reference(html):
+def _plain_python(html):
     t = re.search(r"(?is)<title\b[^>]*>(.*?)</title\s*>", html)
     title = _clean(t.group(1)) if t else None
     author = None
@@ -60,7 +60,7 @@ def test_made_up_pages(spark):
     assert got == {1: ("Tom & Jerry", "Ann Lee"), 2: ("x", "Bo & Cy"), 3: (None, None), 4: (None, "Di")}
 
 
-def test_sample_pages_match_reference(spark, sf001):
+def test_sample_pages_match_plain_python(spark, sf001):
     pages = spark.read.parquet(f"{sf001}/book_pages.parquet").collect()
     got = {r.page_id: (r.title, r.author) for r in catalog.extract_details_from_pages(spark, sf001).collect()}
-    assert got == {p.page_id: _reference(p.html) for p in pages}
+    assert got == {p.page_id: _plain_python(p.html) for p in pages}
