@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.text import normalize_spaces
 from shelfwise.functions.time import utc_date_of_seconds
 from shelfwise.operators import catalog
 from shelfwise.operators.reviews import distinct_reviews
@@ -52,3 +53,36 @@ WITH r AS (SELECT DISTINCT id, asin, overall, unixReviewTime FROM reviews
 SELECT asin, strftime(make_timestamp(unixReviewTime * 1000000::BIGINT), '%Y-%m') AS month,
        count(*) AS reviews, avg(overall) AS avg_rating
 FROM r GROUP BY 1, 2"""
+
+
+def reviewer_duplicate_texts(spark: SparkSession, root: str, min_books: int = 2) -> DataFrame:
+    """Reviewers who post the same review text under several books: a spam signal.
+
+    Texts compare after trimming, collapsing white space and lower-casing;
+    empty texts are ignored. One row per (reviewer, text) used for at least
+    ``min_books`` distinct books, with the number of books and reviews.
+    """
+    reviews = distinct_reviews(load_table(spark, root, "reviews"), "reviewerID", "asin", "reviewText")
+    keyed = reviews.select(
+        "reviewerID", "asin", "id", normalize_spaces(F.col("reviewText")).alias("text")
+    ).where(F.col("reviewerID").isNotNull() & F.col("asin").isNotNull() & F.col("text").isNotNull())
+    # Group on a hash of the text; the text itself is carried, not grouped on.
+    grouped = keyed.groupBy("reviewerID", F.xxhash64("text").alias("text_hash")).agg(
+        F.count_distinct("asin").alias("books"),
+        F.count(F.lit(1)).alias("reviews"),
+        F.min("text").alias("text"),
+        F.max("text").alias("text_check"),
+    )
+    # Equal hashes of different texts would show as text != text_check; keep exact groups only.
+    exact = grouped.where(F.col("text") == F.col("text_check"))
+    return exact.where(F.col("books") >= min_books).select("reviewerID", "text", "books", "reviews")
+
+
+REVIEWER_DUPLICATE_TEXTS_SQL = r"""
+WITH r AS (SELECT DISTINCT id, reviewerID, asin, reviewText FROM reviews),
+k AS (SELECT reviewerID, asin, id,
+             nullif(lower(trim(regexp_replace(reviewText, '[ \t\n\r\f\x0B]+', ' ', 'g'))), '') AS text
+      FROM r)
+SELECT reviewerID, text, count(DISTINCT asin) AS books, count(*) AS reviews
+FROM k WHERE reviewerID IS NOT NULL AND asin IS NOT NULL AND text IS NOT NULL
+GROUP BY reviewerID, text HAVING count(DISTINCT asin) >= 2"""

@@ -52,3 +52,23 @@ def test_submission_stream_equals_batch_merge(spark, sf001, tmp_dir):
     streamed = streams.review_submissions_in(spark, sf001, tmp_dir)
     batch = catalog.merge_review_submissions(spark, sf001)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_window_counts_survive_redelivery_after_restart(spark, sf001, tmp_dir):
+    from shelfwise.schemas import REQUEST_LOG
+    from shelfwise.streaming import request_log as rl
+    from shelfwise.streaming.common import latest_snapshot, read_stream, run_available
+
+    src, work = f"{tmp_dir}/src", f"{tmp_dir}/work"
+    os.makedirs(src)
+    shutil.copy(f"{sf001}/request_log.parquet", f"{src}/part-0.parquet")
+
+    def run():
+        stream = read_stream(spark, src, REQUEST_LOG)
+        run_available(rl.start_window_counts(stream, 1, f"{work}/counts", f"{work}/checkpoint"))
+        return {tuple(r) for r in latest_snapshot(spark, f"{work}/counts").collect()}
+
+    first = run()
+    # The whole log arrives again, as a new file, after a restart: no count may change.
+    shutil.copy(f"{sf001}/request_log.parquet", f"{src}/part-1.parquet")
+    assert run() == first
