@@ -162,8 +162,17 @@ def recommend_books(ratings: DataFrame, k: int = 10, holdout_mod: int = 10, rank
     model = als.fit(train.select("user", "item", F.col("overall").cast("float").alias("overall")))
 
     reviewed = coded.select("user", "item").distinct()
-    most = reviewed.groupBy("user").count().agg(F.max("count")).first()[0] or 0
-    depth = k + int(most)
+    per_user = reviewed.groupBy("user").agg(F.count(F.lit(1)).alias("n_reviewed")).checkpoint()
+    # A reviewer can only lose reviewed books from their list, so k + (books
+    # they reviewed) learned candidates always leave k. Most reviewers are
+    # served from one depth, the 99th percentile of that count; the few above
+    # it (a single reviewer may hold a large share of all reviews) are scored
+    # against every book instead, which keeps the result exact without making
+    # every reviewer's list as long as the heaviest reviewer's.
+    typical = per_user.approxQuantile("n_reviewed", [0.99], 0.001)
+    m = int(typical[0]) if typical else 0
+    depth = k + m
+    n_items = items.count()
     # Popularity fallback: a book's mean rating shrunk towards the global mean.
     global_mean = train.agg(F.avg("overall")).scalar()
     popularity = train.groupBy("item").agg(
@@ -172,16 +181,27 @@ def recommend_books(ratings: DataFrame, k: int = 10, holdout_mod: int = 10, rank
     all_items = coded.select("item").distinct().join(popularity, "item", "left").select(
         "item", F.coalesce("pop", global_mean).alias("pop")
     )
-    top_popular = all_items.orderBy(F.desc("pop"), F.asc("item")).limit(depth)
-    popular_list = top_popular.agg(F.collect_list(F.struct("item", F.col("pop").alias("score")))).scalar()
 
-    learned = model.recommendForAllUsers(depth).select(
-        "user", F.explode("recommendations").alias("r")
-    ).select("user", F.col("r.item").alias("item"), F.col("r.rating").cast("double").alias("score"))
-    known_users = learned.select("user").distinct()
-    cold = users.select("user").join(known_users, "user", "left_anti").select(
-        "user", F.explode(popular_list).alias("r")
-    ).select("user", F.col("r.item").alias("item"), F.col("r.score").alias("score"))
+    def explode_recs(recs: DataFrame) -> DataFrame:
+        return recs.select("user", F.explode("recommendations").alias("r")).select(
+            "user", F.col("r.item").alias("item"), F.col("r.rating").cast("double").alias("score")
+        )
+
+    light = per_user.where(F.col("n_reviewed") <= m).select("user")
+    heavy = per_user.where(F.col("n_reviewed") > m).select("user")
+    learned = explode_recs(model.recommendForAllUsers(depth)).join(light, "user", "left_semi").unionByName(
+        explode_recs(model.recommendForUserSubset(heavy, n_items))
+    )
+    known_users = model.userFactors.select(F.col("id").alias("user"))
+    cold_users = users.select("user").join(known_users, "user", "left_anti")
+    cold_depth = k + int(
+        per_user.join(cold_users, "user", "left_semi").agg(F.coalesce(F.max("n_reviewed"), F.lit(0))).first()[0]
+    )
+    top_popular = all_items.orderBy(F.desc("pop"), F.asc("item")).limit(max(depth, cold_depth))
+    popular_list = top_popular.agg(F.collect_list(F.struct("item", F.col("pop").alias("score")))).scalar()
+    cold = cold_users.select("user", F.explode(popular_list).alias("r")).select(
+        "user", F.col("r.item").alias("item"), F.col("r.score").alias("score")
+    )
     # Warm users are topped up with popular books too, in case learned ones run short.
     topped = users.select("user").join(known_users, "user", "left_semi").select(
         "user", F.explode(popular_list).alias("r")
