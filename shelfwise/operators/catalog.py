@@ -87,7 +87,7 @@ ASIN_PATTERN = r"^[0-9A-Z]{10}$"
 def book_submission_reason(new_books: DataFrame) -> Column:
     """Why a submitted book is rejected, or null if it is valid."""
     asin_ok = F.coalesce(F.col("asin").rlike(ASIN_PATTERN), F.lit(False))
-    title_ok = F.coalesce(F.trim(F.col("title")) != "", F.lit(False))
+    title_ok = F.coalesce(F.col("title").rlike(r"\S"), F.lit(False))
     price_ok = F.col("price").isNull() | (F.col("price") > 0)
     return (
         F.when(~asin_ok, F.lit("bad_asin"))

@@ -86,10 +86,10 @@ def add_books(spark: SparkSession, root: str) -> DataFrame:
     return catalog.books_to_add(_books(spark, root), load_table(spark, root, "new_books"))
 
 
-ADD_BOOKS_SQL = """
+ADD_BOOKS_SQL = r"""
 WITH v AS (
   SELECT * FROM new_books
-  WHERE regexp_full_match(asin, '[0-9A-Z]{10}') AND trim(title) <> ''
+  WHERE regexp_full_match(asin, '[0-9A-Z]{10}') AND regexp_matches(title, '\S')
     AND (price IS NULL OR price > 0)),
 w AS (SELECT *, row_number() OVER (PARTITION BY asin ORDER BY submitted_at, submission_id) AS rn FROM v)
 SELECT asin, submission_id, title, author_names, price, categories, description
