@@ -46,7 +46,7 @@ def request_log_dedup_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def request_counts_per_minute_in(spark: SparkSession, root: str, work: str) -> DataFrame:
     run_available(rl.start_window_counts(_log_stream(spark, root), 1, f"{work}/counts", f"{work}/checkpoint"))
-    return latest_snapshot(spark, f"{work}/counts").select(
+    return rl.current_window_counts(spark, f"{work}/counts").select(
         "window_start", "window_end", "requests", "errors"
     )
 
@@ -57,8 +57,10 @@ def request_counts_per_minute_stream(spark: SparkSession, root: str) -> DataFram
 
 
 def error_rate_alerts_in(spark: SparkSession, root: str, work: str) -> DataFrame:
-    run_available(rl.start_error_alerts(_log_stream(spark, root), f"{work}/alerts", f"{work}/checkpoint"))
-    return latest_snapshot(spark, f"{work}/alerts")
+    run_available(rl.start_error_alerts(
+        _log_stream(spark, root), f"{work}/counts", f"{work}/checkpoint", alerts_dir=f"{work}/alerts"
+    ))
+    return rl.current_alerts(spark, f"{work}/counts")
 
 
 def error_rate_alert_stream(spark: SparkSession, root: str) -> DataFrame:

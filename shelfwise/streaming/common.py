@@ -82,3 +82,22 @@ def all_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return spark.createDataFrame([], schema)
         raise
+
+
+def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function appending each micro-batch as partition ``batch_id``."""
+    def write(df: DataFrame, batch_id: int) -> None:
+        write_batch_partition(df, path, batch_id)
+    return write
+
+
+def latest_per_key(spark: SparkSession, path: str, schema: StructType, key: str) -> DataFrame:
+    """The newest row of every ``key`` among the partitions written by :func:`batch_writer`.
+
+    Update-mode streams write only the rows that changed in a micro-batch;
+    the current table is the row of each key from the highest batch id.
+    """
+    rows = spark.read.schema(StructType(list(schema.fields)).add("batch_id", "long")).parquet(path)
+    cols = [f.name for f in schema.fields]
+    newest = rows.groupBy(key).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("r"))
+    return newest.select("r.*")

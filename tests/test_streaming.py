@@ -57,7 +57,7 @@ def test_submission_stream_equals_batch_merge(spark, sf001, tmp_dir):
 def test_window_counts_survive_redelivery_after_restart(spark, sf001, tmp_dir):
     from shelfwise.schemas import REQUEST_LOG
     from shelfwise.streaming import request_log as rl
-    from shelfwise.streaming.common import latest_snapshot, read_stream, run_available
+    from shelfwise.streaming.common import read_stream, run_available
 
     src, work = f"{tmp_dir}/src", f"{tmp_dir}/work"
     os.makedirs(src)
@@ -66,9 +66,30 @@ def test_window_counts_survive_redelivery_after_restart(spark, sf001, tmp_dir):
     def run():
         stream = read_stream(spark, src, REQUEST_LOG)
         run_available(rl.start_window_counts(stream, 1, f"{work}/counts", f"{work}/checkpoint"))
-        return {tuple(r) for r in latest_snapshot(spark, f"{work}/counts").collect()}
+        return {tuple(r) for r in rl.current_window_counts(spark, f"{work}/counts").collect()}
 
     first = run()
     # The whole log arrives again, as a new file, after a restart: no count may change.
     shutil.copy(f"{sf001}/request_log.parquet", f"{src}/part-1.parquet")
     assert run() == first
+
+
+def test_window_counts_over_two_arrivals_equal_one(spark, sf001, tmp_dir):
+    from pyspark.sql import functions as F
+
+    from shelfwise.schemas import REQUEST_LOG
+    from shelfwise.streaming import request_log as rl
+    from shelfwise.streaming.common import read_stream, run_available
+
+    log = load_table(spark, sf001, "request_log")
+    src, work = f"{tmp_dir}/src", f"{tmp_dir}/work"
+    # The log arrives in two parts: odd ids first, then even ids, across a restart.
+    log.where(F.col("id") % 2 == 1).write.parquet(f"{src}/a")
+    for part in ("a", "b"):
+        if part == "b":
+            log.where(F.col("id") % 2 == 0).write.parquet(f"{src}/b")
+        stream = read_stream(spark, f"{src}/*", REQUEST_LOG)
+        run_available(rl.start_window_counts(stream, 1, f"{work}/counts", f"{work}/checkpoint"))
+    streamed = {tuple(r) for r in rl.current_window_counts(spark, f"{work}/counts").collect()}
+    whole = {tuple(r) for r in streams.request_counts_per_minute_in(spark, sf001, f"{tmp_dir}/whole").collect()}
+    assert {(a, b, c, d) for a, b, c, d, _ in streamed} == whole
