@@ -27,3 +27,16 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_tfidf_scans_text_once(spark, sf001):
     plan = _plan(analytics.book_tfidf(spark, sf001))
     assert plan.count("reviewText") == 0 and plan.count("Scan parquet") == 0
+
+
+def test_per_book_top_k_limits_before_the_shuffle(spark, sf001):
+    # A partial group limit on each side of the exchange: a hot book sends at
+    # most k rows per task, not all of its words.
+    plan = _plan(analytics.book_keywords(spark, sf001))
+    assert plan.count("WindowGroupLimit") == 2
+
+
+def test_correlation_aggregates_reviews_before_the_join(spark, sf001):
+    plan = _plan(analytics.price_review_length_pearson(spark, sf001))
+    join_at = plan.find("Join")
+    assert "partial_avg" in plan[join_at:]
