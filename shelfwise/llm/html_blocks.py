@@ -141,13 +141,14 @@ def _first_label(text: str, link_chars: int) -> bool | None:
 def main_text(html: str) -> str:
     """The article of a page: its blocks in page order, one per line.
 
-    Character references are decoded and white space inside a block becomes
-    one space. If mark-up names an article, only its blocks are considered.
+    Character references are decoded, white space inside a block becomes one
+    space, and a tag cut off by the page's end is dropped. If mark-up names an article, only its blocks are considered.
     Blocks that stay open take the label of the nearest decided block, text
     winning ties; if none is decided, all are text.
     """
     page = _Blocks()
-    page.feed(html)
+    unfinished = re.compile("<[a-zA-Z/!]").search(html, html.rfind(">") + 1)
+    page.feed(html[: unfinished.start()] if unfinished else html)
     page.close()
     page._end_block()
     blocks = [b for b in page.blocks if b[2]] or page.blocks
