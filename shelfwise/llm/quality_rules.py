@@ -8,7 +8,7 @@ rule rejects never reaches the costly ones.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from time import perf_counter
 
 import pyarrow as pa
@@ -31,34 +31,20 @@ RULES: dict[str, Rule] = {
     "capitals": lambda t: 10 * t.n_upper_words > 5 * t.n_words,
 }
 #: Texts on which rules are timed; the order they give changes the work, never a verdict.
-SAMPLE_ROWS = 2000
-
-
-def _timed(rules: dict[str, Rule]):
-    """Per rule, the seconds it takes over the texts of a batch and the texts it rejects."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [t.as_py() or "" for t in batch.column(0)]
-            rows = []
-            for name, rule in rules.items():
-                start = perf_counter()
-                rejected = sum(rule(TextFacts(text)) for text in texts)
-                rows.append((name, perf_counter() - start, rejected))
-            names, seconds, rejected = zip(*rows, strict=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(names), pa.array(seconds, pa.float64()), pa.array(rejected, pa.int64())],
-                ["rule", "seconds", "rejected"])
-    return run
+SAMPLE_ROWS = 300
 
 
 def cascade_order(docs: DataFrame, text_col: str = "text", rules: dict[str, Rule] = RULES,
                   sample_rows: int = SAMPLE_ROWS) -> list[str]:
     """The names of ``rules``, those with most rejections per second of work first."""
-    sample = docs.select(text_col).limit(sample_rows)
-    timed = sample.mapInArrow(_timed(rules), "rule string, seconds double, rejected long")
-    rate = (F.sum("rejected") + 1) / (F.sum("seconds") + 1e-9)
-    ranked = [row["rule"] for row in timed.groupBy("rule").agg(rate.alias("rate")).orderBy(F.desc("rate"), "rule").collect()]
-    return ranked + [name for name in rules if name not in ranked]
+    texts = [row[0] or "" for row in docs.select(text_col).take(sample_rows)]
+
+    def rejections_per_second(name: str) -> float:
+        start = perf_counter()
+        rejected = sum(rules[name](TextFacts(text)) for text in texts)
+        return (rejected + 1) / (perf_counter() - start + 1e-9)
+
+    return sorted(rules, key=rejections_per_second, reverse=True)
 
 
 def judge(docs: DataFrame, text_col: str = "text", rules: dict[str, Rule] = RULES,
