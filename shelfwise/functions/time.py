@@ -17,21 +17,21 @@ _UTC = " +00:00"
 def event_time(raw: Column) -> Column:
     s = F.trim(raw)
     plain = F.when(
-        s.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"),
+        s.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"),
         F.try_to_timestamp(F.concat(s, F.lit(_UTC)), F.lit("yyyy-MM-dd HH:mm:ss XXX")),
     )
     iso = F.when(
-        s.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{3})?Z$"),
+        s.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{3})?Z\z"),
         F.try_to_timestamp(
             F.regexp_replace(s, "Z$", " +00:00"),
             F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSS] XXX"),
         ),
     )
-    epoch_ms = F.when(s.rlike(r"^\d{10,16}$"), F.timestamp_millis(s.try_cast("bigint")))
+    epoch_ms = F.when(s.rlike(r"^\d{10,16}\z"), F.timestamp_millis(s.try_cast("bigint")))
     # Day names cannot be parsed by Spark's datetime patterns, so drop the first word.
     ctime_body = F.regexp_replace(F.regexp_replace(s, r"^[A-Za-z]{3} +", ""), " +", " ")
     ctime = F.when(
-        s.rlike(r"^[A-Za-z]{3} +[A-Za-z]{3} +\d{1,2} \d{2}:\d{2}:\d{2} \d{4}$"),
+        s.rlike(r"^[A-Za-z]{3} +[A-Za-z]{3} +\d{1,2} \d{2}:\d{2}:\d{2} \d{4}\z"),
         F.try_to_timestamp(F.concat(ctime_body, F.lit(_UTC)), F.lit("MMM d HH:mm:ss yyyy XXX")),
     )
     return F.coalesce(plain, iso, epoch_ms, ctime)

@@ -81,7 +81,7 @@ def sort_by_genre(books: DataFrame, k: int = 20) -> DataFrame:
 
 
 # A valid asin: ten characters from 0-9 and A-Z, as given.
-ASIN_PATTERN = r"^[0-9A-Z]{10}$"
+ASIN_PATTERN = r"^[0-9A-Z]{10}\z"
 
 
 def book_submission_reason(new_books: DataFrame) -> Column:

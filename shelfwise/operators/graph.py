@@ -75,6 +75,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         ranks = new.drop("old")
         if change < tol:
             break
+    else:
+        raise ValueError(f"ranks still change by {change} after {max_iter} rounds")
     weighted.unpersist()
     return ranks.select("asin", F.col("rank").alias("pagerank"))
 
@@ -108,6 +110,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
         labels = jumped.drop("old")
         if changed == 0:
             break
+    else:
+        raise ValueError(f"components still change after {max_iter} rounds")
     undirected.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("asin", F.col("label").alias("component"), "size")

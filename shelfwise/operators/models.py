@@ -143,13 +143,13 @@ def ratings_table(reviews: DataFrame) -> DataFrame:
     )
 
 
-def recommend_books(ratings: DataFrame, k: int = 10, holdout_mod: int = 10, rank: int = 12,
+def recommend_books(ratings: DataFrame, reviews: DataFrame, k: int = 10, holdout_mod: int = 10, rank: int = 12,
                     reg: float = 0.1, max_iter: int = 12, seed: int = 7) -> tuple[DataFrame, DataFrame]:
     """``(reviewerID, rank, asin, score)`` for every reviewer, and the held-out pair scores.
 
     ALS is trained on ratings whose id is not divisible by ``holdout_mod``.
-    A reviewer's candidates are the books of the rated reviews they have not
-    reviewed; reviewers or books unknown to the model are scored by the
+    A reviewer's candidates are the rated books of which ``reviews`` has no
+    review of theirs, rated or not; reviewers or books unknown to the model are scored by the
     book's smoothed mean rating, so every reviewer gets ``k`` books when
     ``k`` such books exist.
     """
@@ -161,7 +161,9 @@ def recommend_books(ratings: DataFrame, k: int = 10, holdout_mod: int = 10, rank
               maxIter=max_iter, seed=seed, coldStartStrategy="nan", nonnegative=False)
     model = als.fit(train.select("user", "item", F.col("overall").cast("float").alias("overall")))
 
-    reviewed = coded.select("user", "item").distinct()
+    # Books reviewed without a usable rating are known to the reviewer too.
+    reviewed = reviews.select("reviewerID", "asin").join(users, "reviewerID").join(items, "asin").select(
+        "user", "item").distinct()
     per_user = reviewed.groupBy("user").agg(F.count(F.lit(1)).alias("n_reviewed")).checkpoint()
     # A reviewer can only lose reviewed books from their list, so k + (books
     # they reviewed) learned candidates always leave k. Most reviewers are

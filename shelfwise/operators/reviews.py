@@ -14,9 +14,9 @@ from shelfwise.functions.time import utc_date_of_seconds
 
 
 def distinct_reviews(reviews: DataFrame, *cols: str) -> DataFrame:
-    """One row per review id with ``id`` and ``cols`` (copies collapse)."""
+    """One row per review id with ``id`` and ``cols``: copies are equal in every column, so they collapse."""
     wanted = ["id"] + [c for c in cols if c != "id"]
-    return reviews.select(*wanted).dropDuplicates(["id"])
+    return reviews.select(*wanted).distinct()
 
 
 def is_star_rating(overall) -> F.Column:
@@ -44,7 +44,7 @@ def rating_distribution(reviews: DataFrame) -> DataFrame:
 
 
 # "[yes, total]": two non-negative integers in brackets, a comma and optional spaces.
-HELPFUL_PATTERN = r"^\[(\d+) *, *(\d+)\]$"
+HELPFUL_PATTERN = r"^\[(\d+) *, *(\d+)\]\z"
 
 
 def helpfulness(reviews: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def with_event_time(log: DataFrame) -> DataFrame:
 def validate(log: DataFrame) -> DataFrame:
     """One row per id with typed fields, ``valid`` and the rejection ``reason``."""
     records = with_event_time(distinct_records(log, "timestamp", "request", "path", "response"))
-    good_response = F.coalesce(F.col("response").rlike(r"^[0-9]{3}$"), F.lit(False))
+    good_response = F.coalesce(F.col("response").rlike(r"^[0-9]{3}\z"), F.lit(False))
     reason = (
         F.when(F.col("event_time").isNull(), F.lit("bad_timestamp"))
         .when(~good_response, F.lit("bad_response"))

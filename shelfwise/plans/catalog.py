@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import catalog, insights, pages, quality
 from shelfwise.sources.tables import load_table
+from shelfwise.storage import new_run_dir, publish
 
 # Genre of a document in SQL: last element of its first category path.
 GENRE_SQL = "categories[1][-1]"
@@ -82,8 +83,18 @@ FROM g ORDER BY rank LIMIT 20"""
 
 
 def add_books(spark: SparkSession, root: str) -> DataFrame:
-    """Submitted books to append: valid, earliest per asin, asin not yet catalogued."""
-    return catalog.books_to_add(_books(spark, root), load_table(spark, root, "new_books"))
+    """Submitted books appended to the catalogue: valid, earliest per asin, asin not yet catalogued.
+
+    Stores the grown catalogue and the rejected submissions with the added books.
+    """
+    return add_books_to(spark, root, new_run_dir(spark, "catalogue"))
+
+
+def add_books_to(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    books, submitted = _books(spark, root), load_table(spark, root, "new_books")
+    added = publish(spark, f"{out_dir}/added", books=catalog.books_to_add(books, submitted))["books"]
+    publish(spark, out_dir, books=catalog.append_books(books, added), quarantine=catalog.rejected_book_submissions(submitted))
+    return added
 
 
 ADD_BOOKS_SQL = r"""
@@ -97,8 +108,19 @@ FROM w WHERE rn = 1 AND asin NOT IN (SELECT asin FROM books WHERE asin IS NOT NU
 
 
 def add_reviews(spark: SparkSession, root: str) -> DataFrame:
-    """Submitted reviews to insert: valid, earliest per new id."""
-    return catalog.reviews_to_add(load_table(spark, root, "reviews"), load_table(spark, root, "new_reviews"))
+    """Submitted reviews inserted into the store: valid, earliest per new id.
+
+    Stores the grown review table and the rejected submissions with the added reviews.
+    """
+    return add_reviews_to(spark, root, new_run_dir(spark, "reviews"))
+
+
+def add_reviews_to(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    reviews, submitted = load_table(spark, root, "reviews"), load_table(spark, root, "new_reviews")
+    added = publish(spark, f"{out_dir}/added", reviews=catalog.reviews_to_add(reviews, submitted))["reviews"]
+    publish(spark, out_dir, reviews=reviews.unionByName(added, allowMissingColumns=True),
+            quarantine=catalog.rejected_review_submissions(submitted))
+    return added
 
 
 ADD_REVIEWS_SQL = """
@@ -109,10 +131,11 @@ FROM w WHERE rn = 1 AND id NOT IN (SELECT id FROM reviews)"""
 
 
 def merge_review_submissions(spark: SparkSession, root: str) -> DataFrame:
-    """The review store after upserting the submissions, one row per id."""
-    return catalog.merge_review_submissions(
-        load_table(spark, root, "reviews"), load_table(spark, root, "new_reviews")
-    )
+    """The review store after upserting the submissions, one row per id, as stored; invalid ones are set aside."""
+    submitted = load_table(spark, root, "new_reviews")
+    merged = catalog.merge_review_submissions(load_table(spark, root, "reviews"), submitted)
+    return publish(spark, new_run_dir(spark, "merged-reviews"), reviews=merged,
+                   quarantine=catalog.rejected_review_submissions(submitted))["reviews"]
 
 
 MERGED_STORE_SQL = """
@@ -145,7 +168,9 @@ WHERE title IS NULL AND NOT EXISTS (SELECT 1 FROM book_details d WHERE d.asin =
 
 
 def backfill_book_details(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.backfill_details(_books(spark, root), load_table(spark, root, "book_details"))
+    """Every catalogue document with its title filled in and its authors, as stored."""
+    enriched = catalog.backfill_details(_books(spark, root), load_table(spark, root, "book_details"))
+    return publish(spark, new_run_dir(spark, "enriched-books"), books=enriched)["books"]
 
 
 BACKFILL_BOOK_DETAILS_SQL = """
@@ -312,7 +337,9 @@ SELECT * FROM r WHERE position <= 10"""
 
 
 def title_word_index(spark: SparkSession, root: str) -> DataFrame:
-    return insights.title_word_index(_books(spark, root), load_table(spark, root, "book_details"))
+    """The books of every title word, stored as a table for title search."""
+    index = insights.title_word_index(_books(spark, root), load_table(spark, root, "book_details"))
+    return publish(spark, new_run_dir(spark, "title-words"), words=index)["words"]
 
 
 TITLE_WORD_INDEX_SQL = r"""
@@ -324,8 +351,11 @@ SELECT word, list_sort(list(asin)) AS asins FROM w WHERE word <> '' GROUP BY wor
 
 
 def extract_details_from_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Title and author of every stored product page."""
-    return pages.extract_details(load_table(spark, root, "book_pages"))
+    """Title and author of every stored product page; also stored as details for backfilling."""
+    found = publish(spark, new_run_dir(spark, "page-details"),
+                    pages=pages.extract_details(load_table(spark, root, "book_pages")))["pages"]
+    publish(spark, new_run_dir(spark, "book-details"), book_details=pages.as_book_details(found))
+    return found
 
 
 def write_page_details(spark: SparkSession, root: str, out_dir: str) -> DataFrame:

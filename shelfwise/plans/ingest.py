@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.schemas import BOOKS, REVIEWS
 from shelfwise.sources import delimited, documents
 from shelfwise.sources.tables import load_table
-from shelfwise.storage import new_run_dir
+from shelfwise.storage import new_run_dir, publish
 
 
 def load_review_export(spark: SparkSession, root: str) -> DataFrame:
-    """Raw tab-delimited export lines typed as reviews; malformed lines flagged ``bad``."""
+    """Raw tab-delimited export lines typed as reviews; malformed lines flagged ``bad`` and set aside."""
     lines = load_table(spark, root, "review_export_lines")
-    return delimited.parse_review_lines(lines).select(
+    parsed = delimited.parse_review_lines(lines).select(
         "line_id", "file", "bad", "raw", *[f.name for f in REVIEWS.fields]
     )
+    publish(spark, new_run_dir(spark, "review-export"), quarantine=quarantined_export_lines(parsed))
+    return parsed
 
 
 LOAD_REVIEW_EXPORT_SQL = r"""
@@ -48,9 +50,12 @@ def quarantined_export_lines(parsed: DataFrame) -> DataFrame:
 
 
 def load_metadata_dump(spark: SparkSession, root: str) -> DataFrame:
-    """Loose-JSON metadata lines parsed into typed documents; unparseable lines flagged ``bad``."""
+    """Loose-JSON metadata lines parsed into typed documents; unparseable lines flagged ``bad`` and set aside."""
     lines = load_table(spark, root, "metadata_lines")
-    return documents.parse_loose_documents(lines).select(
+    parsed = documents.parse_loose_documents(lines)
+    rejected = lines.join(parsed.where("bad").select("line_no"), "line_no", "left_semi")
+    publish(spark, new_run_dir(spark, "metadata-dump"), quarantine=rejected)
+    return parsed.select(
         "line_no", "bad", "asin", "title", "price", "imUrl", "description",
         "categories", "also_bought", "salesRank",
     )

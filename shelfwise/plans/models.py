@@ -36,8 +36,8 @@ def rating_from_text_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def book_recommendations_to(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
-    ratings = models.ratings_table(load_table(spark, root, "reviews"))
-    recs, held = models.recommend_books(ratings)
+    reviews = load_table(spark, root, "reviews")
+    recs, held = models.recommend_books(models.ratings_table(reviews), reviews)
     recs = recs.checkpoint()
     models.holdout_concordance(held).write.json(f"{out_dir}/metrics")
     return recs

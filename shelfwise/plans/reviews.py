@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import reviews as ops
 from shelfwise.sources.tables import load_table
+from shelfwise.storage import new_run_dir, publish
 
 DISTINCT_REVIEWS_SQL = "distinct_reviews AS (SELECT DISTINCT * FROM reviews)"
 
@@ -76,7 +77,8 @@ FROM distinct_reviews GROUP BY 1"""
 
 
 def duplicate_review_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Review ids imported more than once, with their number of copies."""
+    """Review ids imported more than once, with their number of copies; the table without copies is stored."""
+    publish(spark, new_run_dir(spark, "distinct-reviews"), reviews=deduplicated_reviews(spark, root))
     return ops.duplicate_ids(load_table(spark, root, "reviews").select("id"))
 
 
@@ -86,7 +88,7 @@ SELECT id, count(*) AS copies FROM reviews GROUP BY id HAVING count(*) >= 2"""
 
 def deduplicated_reviews(spark: SparkSession, root: str) -> DataFrame:
     """The review table with one row per id (copies are equal in every column)."""
-    return load_table(spark, root, "reviews").dropDuplicates(["id"])
+    return load_table(spark, root, "reviews").distinct()
 
 
 def review_preview(spark: SparkSession, root: str, n: int = 20) -> DataFrame:

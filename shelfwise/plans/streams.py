@@ -13,15 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.plans.catalog import MERGED_STORE_SQL
 from shelfwise.plans.weblog import EVENT_TIME_SQL
 from shelfwise.schemas import NEW_REVIEWS, REQUEST_LOG
-from shelfwise.sources.tables import load_table
-from shelfwise.storage import new_run_dir
+from shelfwise.sources.tables import load_table, stream_table
+from shelfwise.storage import new_run_dir, publish
 from shelfwise.streaming import request_log as rl
 from shelfwise.streaming import submissions as sub
-from shelfwise.streaming.common import latest_snapshot, read_stream, run_available
+from shelfwise.streaming.common import latest_snapshot, run_available
 
 
 def _log_stream(spark: SparkSession, root: str) -> DataFrame:
-    return read_stream(spark, root, REQUEST_LOG, glob="request_log.parquet")
+    return stream_table(spark, root, "request_log", REQUEST_LOG)
 
 
 def ingest_request_log_in(spark: SparkSession, root: str, work: str) -> DataFrame:
@@ -69,7 +69,7 @@ def error_rate_alert_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _submission_stream(spark: SparkSession, root: str) -> DataFrame:
-    return read_stream(spark, root, NEW_REVIEWS, glob="new_reviews.parquet")
+    return stream_table(spark, root, "new_reviews", NEW_REVIEWS)
 
 
 def review_submissions_in(spark: SparkSession, root: str, work: str) -> DataFrame:
@@ -77,7 +77,8 @@ def review_submissions_in(spark: SparkSession, root: str, work: str) -> DataFram
         _submission_stream(spark, root), f"{work}/changes", f"{work}/quarantine", f"{work}/checkpoint"
     ))
     changes = sub.submitted_changes(spark, f"{work}/changes")
-    return sub.current_store(load_table(spark, root, "reviews"), changes)
+    store = sub.current_store(load_table(spark, root, "reviews"), changes)
+    return publish(spark, f"{work}/store", reviews=store)["reviews"]
 
 
 def review_submission_stream(spark: SparkSession, root: str) -> DataFrame:

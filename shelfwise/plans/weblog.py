@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import weblog
 from shelfwise.sources.tables import load_table
+from shelfwise.storage import new_run_dir, publish
 
 # Event time in SQL: the log's four timestamp forms, read as UTC; else null.
 EVENT_TIME_SQL = r"""CASE
@@ -29,8 +30,14 @@ def _log(spark, root):
 
 
 def request_log_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Each distinct record typed, with ``valid`` and the quarantine ``reason``."""
-    return weblog.validate(_log(spark, root))
+    """Each distinct record typed, with ``valid`` and the quarantine ``reason``.
+
+    Stores the valid records as the clean log and the others in quarantine.
+    """
+    out_dir = new_run_dir(spark, "request-log-validation")
+    checked = publish(spark, f"{out_dir}/checked", records=weblog.validate(_log(spark, root)))["records"]
+    publish(spark, out_dir, clean=checked.where("valid").drop("valid", "reason"), quarantine=checked.where("not valid"))
+    return checked
 
 
 REQUEST_LOG_VALIDATION_SQL = "WITH " + DISTINCT_LOG_SQL + r"""

@@ -54,8 +54,23 @@ DUMP_LINE = T.StructType([
     T.StructField("_corrupt_record", T.StringType()),
 ])
 
-# A Python-style None used as a value: after ':', '[' or ',' and before ',', ']' or '}'.
-_NONE_VALUE = r"([:\[,]\s*)None(?=\s*[,\]}])"
+# What a loose line consists of: quoted strings, None, and everything else.
+_PIECES = r"""(?s)"(?:[^"\\]|\\.)*+"|'(?:[^'\\]|\\.)*+'|\bNone\b|[^"'N]++|."""
+
+
+def _is_one_object(pieces: Column) -> Column:
+    """Whether braces outside strings open at the start and close for the first time at the end."""
+    outside = F.array_join(F.filter(pieces, lambda p: ~p.substr(1, 1).isin('"', "'")), "")
+    braces = F.split(F.regexp_replace(outside, r"[^{}]", ""), "")
+    start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("closed"))
+
+    def step(state: Column, brace: Column) -> Column:
+        depth = state["depth"] + F.when(brace == "{", 1).when(brace == "}", -1).otherwise(0)
+        closes = (brace == "}") & (depth == 0)
+        return F.struct(depth.alias("depth"), (state["closed"] + closes.cast("int")).alias("closed"))
+
+    end = F.aggregate(braces, start, step)
+    return (end["depth"] == 0) & (end["closed"] == 1)
 
 
 def parse_loose_documents(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -66,12 +81,13 @@ def parse_loose_documents(lines: DataFrame, line: str = "line") -> DataFrame:
     lines get ``bad = true`` and null fields. Other columns of ``lines`` are kept.
     """
     text = F.trim(F.col(line))
-    jsonish = F.regexp_replace(text, _NONE_VALUE, "$1null")
+    pieces = F.regexp_extract_all(text, F.lit(_PIECES), F.lit(0))
+    jsonish = F.array_join(F.transform(pieces, lambda p: F.when(p == "None", "null").otherwise(p)), "")
     parsed = F.from_json(
         jsonish, DUMP_LINE,
         {"allowSingleQuotes": "true", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
     )
-    looks_like_object = text.startswith("{") & text.endswith("}")
+    looks_like_object = text.startswith("{") & text.endswith("}") & _is_one_object(pieces)
     bad = F.coalesce(~looks_like_object | parsed.isNull() | parsed["_corrupt_record"].isNotNull(), F.lit(True))
     keep = [c for c in lines.columns if c != line]
     doc = lines.select(*keep, bad.alias("bad"), parsed.alias("d"))

@@ -9,22 +9,25 @@ collide and no job ever has to clear a folder it did not create.
 
 from __future__ import annotations
 
+import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder, configuring it if unset.
 
-    ``spark.checkpoint.dir`` is read from the session. Only when neither the
-    setting nor the context has a folder does this fall back to a folder under
-    ``spark.sql.warehouse.dir`` (itself shared storage on a cluster).
+    ``spark.checkpoint.dir`` is read from the session. Only a local master may
+    go without it: its executors share the machine, so a folder under
+    ``spark.sql.warehouse.dir`` serves. On a cluster this raises instead.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
     if not root:
         root = sc.getCheckpointDir()
+    if not root and not re.match(r"local(\[[^-]*\])?$", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_shelfwise_checkpoints"
@@ -62,3 +65,16 @@ def current_run(spark: SparkSession, out_dir: str) -> str:
     """The folder of the latest committed run of ``out_dir``."""
     commits = spark.read.parquet(f"{out_dir.rstrip('/')}/_commits")
     return commits.orderBy(commits.committed_at.desc()).first()["run_dir"]
+
+
+def publish(spark: SparkSession, out_dir: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Write ``tables`` as one run of ``out_dir``, record it as current, and return them read back.
+
+    A rerun writes a run of its own and replaces the current one whole, so
+    repeating a job never applies its input twice.
+    """
+    run_dir = new_output_run(out_dir)
+    for name, table in tables.items():
+        table.write.parquet(f"{run_dir}/{name}")
+    commit_run(spark, out_dir, run_dir)
+    return {name: spark.read.schema(table.schema).parquet(f"{run_dir}/{name}") for name, table in tables.items()}
