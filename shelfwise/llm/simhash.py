@@ -179,7 +179,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 4,
                        radius: int = 4) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates: the one with the smallest id."""
-    groups = near_duplicates(docs, id_col, text_col, width, radius)
-    kept = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    return docs.join(kept, id_col, "left_semi")
+    """``docs`` with one row of each group of near-duplicates: that with the smallest id, a missing id counting as smallest.
+
+    Rows are numbered first, so exactly one stays even where ids repeat or are missing.
+    """
+    numbered = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    keyed = numbered.select(F.struct(F.col(id_col).alias("id"), "_row").alias("key"), F.col(text_col).alias("text"))
+    groups = near_duplicates(keyed, "key", "text", width, radius)
+    kept = groups.where(F.col("key") == F.col("component_id")).select("key._row")
+    return numbered.join(kept, "_row", "left_semi").select(*docs.columns)

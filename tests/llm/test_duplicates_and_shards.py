@@ -86,6 +86,12 @@ def test_one_document_stays_per_group(spark, odd_texts):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_stays_where_ids_repeat_or_are_missing(spark, odd_texts):
+    rows = [(1, odd_texts[0]), (1, odd_texts[0]), (1, odd_texts[1]), (None, odd_texts[2]), (None, odd_texts[3]), (5, odd_texts[3])]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["text"] for r in kept) == sorted(odd_texts[:4])
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(n, n + 1) for n in range(200)] + [(7, 7), (900, 901), (901, 900)], "a long, b long")
     roots = {r["node"]: r["root"] for r in connected_components(links).collect()}
