@@ -149,9 +149,8 @@ def recommend_books(ratings: DataFrame, reviews: DataFrame, k: int = 10, holdout
 
     ALS is trained on ratings whose id is not divisible by ``holdout_mod``.
     A reviewer's candidates are the rated books of which ``reviews`` has no
-    review of theirs, rated or not; reviewers or books unknown to the model are scored by the
-    book's smoothed mean rating, so every reviewer gets ``k`` books when
-    ``k`` such books exist.
+    review of theirs, rated or not. Whoever the model leaves with fewer than
+    ``k`` of them gets the books with the best smoothed mean ratings besides.
     """
     users = dense_ids(ratings, "reviewerID", "user")
     items = dense_ids(ratings, "asin", "item")
@@ -164,51 +163,30 @@ def recommend_books(ratings: DataFrame, reviews: DataFrame, k: int = 10, holdout
     # Books reviewed without a usable rating are known to the reviewer too.
     reviewed = reviews.select("reviewerID", "asin").join(users, "reviewerID").join(items, "asin").select(
         "user", "item").distinct()
-    per_user = reviewed.groupBy("user").agg(F.count(F.lit(1)).alias("n_reviewed")).checkpoint()
-    # A reviewer can only lose reviewed books from their list, so k + (books
-    # they reviewed) learned candidates always leave k. Most reviewers are
-    # served from one depth, the 99th percentile of that count; the few above
-    # it (a single reviewer may hold a large share of all reviews) are scored
-    # against every book instead, which keeps the result exact without making
-    # every reviewer's list as long as the heaviest reviewer's.
-    typical = per_user.approxQuantile("n_reviewed", [0.99], 0.001)
-    m = int(typical[0]) if typical else 0
-    depth = k + m
-    n_items = items.count()
-    # Popularity fallback: a book's mean rating shrunk towards the global mean.
-    global_mean = train.agg(F.avg("overall")).scalar()
-    popularity = train.groupBy("item").agg(
-        ((F.sum("overall") + F.lit(5.0) * global_mean) / (F.count(F.lit(1)) + F.lit(5.0))).alias("pop")
-    )
-    all_items = coded.select("item").distinct().join(popularity, "item", "left").select(
-        "item", F.coalesce("pop", global_mean).alias("pop")
-    )
-
-    def explode_recs(recs: DataFrame) -> DataFrame:
-        return recs.select("user", F.explode("recommendations").alias("r")).select(
-            "user", F.col("r.item").alias("item"), F.col("r.rating").cast("double").alias("score")
-        )
-
-    light = per_user.where(F.col("n_reviewed") <= m).select("user")
-    heavy = per_user.where(F.col("n_reviewed") > m).select("user")
-    learned = explode_recs(model.recommendForAllUsers(depth)).join(light, "user", "left_semi").unionByName(
-        explode_recs(model.recommendForUserSubset(heavy, n_items))
-    )
-    known_users = model.userFactors.select(F.col("id").alias("user"))
-    cold_users = users.select("user").join(known_users, "user", "left_anti")
-    cold_depth = k + int(
-        per_user.join(cold_users, "user", "left_semi").agg(F.coalesce(F.max("n_reviewed"), F.lit(0))).first()[0]
-    )
-    top_popular = all_items.orderBy(F.desc("pop"), F.asc("item")).limit(max(depth, cold_depth))
-    popular_list = top_popular.agg(F.collect_list(F.struct("item", F.col("pop").alias("score")))).scalar()
-    cold = cold_users.select("user", F.explode(popular_list).alias("r")).select(
-        "user", F.col("r.item").alias("item"), F.col("r.score").alias("score")
-    )
-    # Warm users are topped up with popular books too, in case learned ones run short.
-    topped = users.select("user").join(known_users, "user", "left_semi").select(
-        "user", F.explode(popular_list).alias("r")
-    ).select("user", F.col("r.item").alias("item"), (F.col("r.score") - F.lit(1e6)).alias("score"))
-    candidates = learned.unionByName(cold).unionByName(topped).join(reviewed, ["user", "item"], "left_anti")
+    # Dropping reviewed books shortens a list by their number at most, so a list of k more than that leaves k.
+    # Reviewers share a length with those up to twice as active: all lists together grow with the reviews.
+    lengths = reviewed.groupBy("user").agg(
+        F.pow(2, F.ceil(F.log2(F.count(F.lit(1)) + k))).cast("int").alias("length")).checkpoint()
+    learned = None
+    for row in lengths.select("length").distinct().collect():  # powers of two: a few dozen at most
+        group = lengths.where(F.col("length") == row["length"]).select("user")
+        lists = model.recommendForUserSubset(group, row["length"]).select("user", F.explode("recommendations").alias("r"))
+        lists = lists.select("user", F.col("r.item").alias("item"), F.col("r.rating").cast("double").alias("score"))
+        learned = lists if learned is None else learned.unionByName(lists)
+    if learned is None:
+        learned = reviewed.withColumn("score", F.lit(0.0))
+    learned = learned.join(reviewed, ["user", "item"], "left_anti").checkpoint()
+
+    found = learned.groupBy("user").agg(F.count(F.lit(1)).alias("found"))
+    short = lengths.join(found, "user", "left").where(F.coalesce("found", F.lit(0)) < k)
+    longest = short.agg(F.coalesce(F.max("length"), F.lit(0))).first()[0]
+    places = short.select("user", "found", F.explode(F.sequence(F.lit(1), "length")).alias("place"))
+    popular = popular_books(coded, train).orderBy(F.desc("pop"), F.asc("item")).limit(longest).withColumn(
+        "place", F.row_number().over(Window.orderBy(F.desc("pop"), F.asc("item"))))
+    # Behind all learned books, if there are any.
+    added = places.join(popular, "place").select(
+        "user", "item", F.when(F.col("found").isNull(), F.col("pop")).otherwise(F.col("pop") - 1e6).alias("score"))
+    candidates = learned.unionByName(added.join(reviewed, ["user", "item"], "left_anti"))
     best = candidates.groupBy("user", "item").agg(F.max("score").alias("score")).join(items, "item")
     w = Window.partitionBy("user").orderBy(F.desc("score"), F.asc("asin"))
     ranked = best.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
@@ -221,14 +199,53 @@ def recommend_books(ratings: DataFrame, reviews: DataFrame, k: int = 10, holdout
     return recs, held_scores
 
 
+def popular_books(coded: DataFrame, train: DataFrame) -> DataFrame:
+    """``(item, pop)``: each book's mean rating in ``train``, shrunk towards the mean of all."""
+    mean = train.agg(F.avg("overall")).scalar()
+    rated = train.groupBy("item").agg(
+        ((F.sum("overall") + F.lit(5.0) * mean) / (F.count(F.lit(1)) + F.lit(5.0))).alias("pop"))
+    return coded.select("item").distinct().join(rated, "item", "left").select("item", F.coalesce("pop", mean).alias("pop"))
+
+
 def holdout_concordance(held_scores: DataFrame) -> DataFrame:
-    """Share of same-reviewer held-out pairs with different ratings ordered correctly by score."""
-    a, b = held_scores.alias("a"), held_scores.alias("b")
-    pairs = a.join(b, (F.col("a.user") == F.col("b.user")) & (F.col("a.overall") > F.col("b.overall")))
-    return pairs.where(~F.isnan("a.score") & ~F.isnan("b.score")).agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.avg((F.col("a.score") > F.col("b.score")).cast("double")).alias("concordance"),
-    )
+    """Share of same-reviewer held-out pairs with different ratings ordered correctly by score.
+
+    One row ``pairs, concordance``. Scores are sorted per reviewer and ratings
+    counted on the way, so no pair is formed.
+    """
+    stars = range(1, 6)
+    scored = held_scores.where(~F.isnan("score")).groupBy("user", "score").agg(
+        *[F.count_if(F.col("overall") == r).alias(f"n{r}") for r in stars])
+    lower = Window.partitionBy("user").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy("user")
+
+    def with_fewer_stars(window) -> F.Column:
+        """Pairs of this row's ratings with smaller ones in ``window``."""
+        return sum((F.col(f"n{r}") * F.coalesce(F.sum(f"n{q}").over(window), F.lit(0))
+                    for r in stars for q in range(1, r)), F.lit(0))
+
+    counted = scored.select(with_fewer_stars(everything).alias("pairs"), with_fewer_stars(lower).alias("ordered"))
+    return counted.agg(F.coalesce(F.sum("pairs"), F.lit(0)).alias("pairs"),
+                       F.try_divide(F.sum("ordered"), F.sum("pairs")).alias("concordance"))
+
+
+def recommendation_hits(recs: DataFrame, liked: DataFrame, ratings: DataFrame, reviews: DataFrame, k: int = 10) -> DataFrame:
+    """One row ``hits, random_hits``: books of ``liked (reviewerID, asin)`` among the recommended ones.
+
+    Only liked books that could be recommended count: rated by someone, not
+    reviewed by this reviewer. ``random_hits`` is what ``k`` candidates drawn
+    at random per reviewer would hold on average.
+    """
+    pair = ["reviewerID", "asin"]
+    books = ratings.select("asin").distinct()
+    reviewed = reviews.select(*pair).distinct().join(books, "asin", "left_semi")
+    sizes = ratings.select("reviewerID").distinct().join(
+        reviewed.groupBy("reviewerID").agg(F.count(F.lit(1)).alias("reviewed")), "reviewerID")
+    candidates = books.agg(F.count(F.lit(1))).scalar() - F.col("reviewed")
+    relevant = liked.select(*pair).distinct().join(books, "asin", "left_semi").join(reviewed, pair, "left_anti")
+    relevant = relevant.join(sizes, "reviewerID").join(recs.select(*pair, F.lit(1).alias("hit")), pair, "left")
+    return relevant.agg(F.count("hit").alias("hits"),
+                        F.sum(F.least(F.lit(1.0), F.lit(float(k)) / candidates)).alias("random_hits"))
 
 
 # ---------------------------------------------------------------- embeddings

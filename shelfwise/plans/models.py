@@ -37,14 +37,22 @@ def rating_from_text_model(spark: SparkSession, root: str) -> DataFrame:
 
 def book_recommendations_to(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     reviews = load_table(spark, root, "reviews")
-    recs, held = models.recommend_books(models.ratings_table(reviews), reviews)
+    ratings = models.ratings_table(reviews)
+    recs, held = models.recommend_books(ratings, reviews)
     recs = recs.checkpoint()
     models.holdout_concordance(held).write.json(f"{out_dir}/metrics")
+    liked = load_table(spark, root, "star_ratings").where("overall IN (4, 5)")
+    models.recommendation_hits(recs, liked, ratings, reviews).write.json(f"{out_dir}/hits")
     return recs
 
 
 def book_recommendations(spark: SparkSession, root: str) -> DataFrame:
-    """Ten unreviewed books per reviewer from a matrix-factorization model of all ratings."""
+    """Ten unreviewed books per reviewer from a matrix-factorization model of all ratings.
+
+    Two reports are saved with the run: how often held-out ratings are in the
+    order of their scores, and how many recommended books their reviewers
+    later gave four or five stars, next to the average of random lists.
+    """
     return book_recommendations_to(spark, root, new_run_dir(spark, "recommendations"))
 
 

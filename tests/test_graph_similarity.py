@@ -104,3 +104,11 @@ def test_near_duplicates_recall_and_precision(spark, sf001):
     high = {p for p, j in want.items() if j >= 0.9}
     assert len(high & set(got)) >= 0.95 * len(high)
     assert all(j >= 0.8 and j == pytest.approx(want[p]) for p, j in got.items())
+
+
+def test_reviews_with_equal_words_give_every_pair(spark):
+    text = " ".join(f"w{n}" for n in range(20))
+    rows = [(4, text), (2, text.upper()), (9, text + " w3"), (7, text + " more"), (5, text + " more"), (1, "other words"), (4, text)]
+    got = similarity.near_duplicates(spark.createDataFrame(rows, "id long, reviewText string")).collect()
+    ids = [2, 4, 5, 7, 9]
+    assert sorted((r.id_a, r.id_b) for r in got) == [(a, b) for a in ids for b in ids if a < b]

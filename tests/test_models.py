@@ -1,5 +1,9 @@
 """Model jobs produce well-formed results."""
 
+import math
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import models
@@ -20,8 +24,21 @@ def test_recommendations_shape(spark, sf001, tmp_dir):
     assert recs.select("reviewerID").distinct().count() == reviewers
     per_user = recs.groupBy("reviewerID").agg(F.count("*").alias("n"), F.count_distinct("asin").alias("d"))
     assert per_user.where((F.col("n") != 10) | (F.col("d") != 10)).count() == 0
-    assert recs.join(ratings.select("reviewerID", "asin"), ["reviewerID", "asin"], "left_semi").count() == 0
-    assert spark.read.json(f"{tmp_dir}/metrics").first()["pairs"] > 0
+    reviewed = load_table(spark, sf001, "reviews").select("reviewerID", "asin")
+    assert recs.join(reviewed, ["reviewerID", "asin"], "left_semi").count() == 0
+    held_out = spark.read.json(f"{tmp_dir}/metrics").first()
+    assert held_out["pairs"] > 0 and held_out["concordance"] > 0.5
+    hits = spark.read.json(f"{tmp_dir}/hits").first()
+    assert hits["random_hits"] < 5 or hits["hits"] > hits["random_hits"]
+
+
+def test_concordance_equals_all_pairs(spark):
+    draw = random.Random(2)
+    rows = [(n, draw.randrange(4), draw.randint(1, 5), draw.choice([1.0, 2.0, 2.5, 4.0, float("nan")])) for n in range(80)]
+    pairs = [a[3] > b[3] for a in rows for b in rows
+             if a[1] == b[1] and a[2] > b[2] and not math.isnan(a[3]) and not math.isnan(b[3])]
+    got = models.holdout_concordance(spark.createDataFrame(rows, "id long, user int, overall int, score double")).first()
+    assert got["pairs"] == len(pairs) and got["concordance"] == pytest.approx(sum(pairs) / len(pairs))
 
 
 def test_rating_model_shape(spark, sf001, tmp_dir):
