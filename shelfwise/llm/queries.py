@@ -74,7 +74,7 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Each page as read back from a web archive of all pages: its payload's size and digest, and what it revisits."""
     path = new_run_dir(spark, "archive")
     warc.write_archive(load_table(spark, root, "pages"), path)
-    number = lambda name: F.regexp_extract(name, r"^urn:page:(-?\d+)$", 1).cast("long")
+    number = lambda name: F.regexp_extract(name, r"^urn:page:(-?\d*):", 1).try_cast("long")
     return warc.read_archive(spark, path, with_payload=False).select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
         number("refers_to").alias("refers_to"))

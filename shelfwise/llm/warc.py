@@ -17,9 +17,11 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.common import written
+
 VERSION = b"WARC/1.1"
 BREAK = b"\r\n"
 START = (VERSION + BREAK).decode()
@@ -72,19 +74,20 @@ def _one_line(text: str | None) -> str:
     return " ".join((text or "").split())
 
 
-def page_records(key: str, url: str | None, payload: bytes, original: str, segment: int) -> Iterator[bytes]:
-    """The records of one page: a revisit if another page is its ``original``, else a response in segments."""
-    facts = {"WARC-Target-URI": _one_line(url), "WARC-Payload-Digest": f"sha1:{digest(payload)}"}
-    if original != key:
+def page_records(name: str, url: str | None, payload: bytes, said: str, original: str | None,
+                 segment: int) -> Iterator[bytes]:
+    """The records of one page with digest ``said``: a revisit of the record ``original`` if given, else a response in segments."""
+    facts = {"WARC-Target-URI": _one_line(url), "WARC-Payload-Digest": f"sha1:{said}"}
+    if original is not None:
         block = b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\n\r\n" % len(payload)
-        facts |= {"WARC-Refers-To": f"<urn:page:{original}>", "Content-Type": "application/http; msgtype=response",
+        facts |= {"WARC-Refers-To": f"<{original}>", "Content-Type": "application/http; msgtype=response",
                   "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}
-        yield _record("revisit", f"urn:page:{key}", block, facts)
+        yield _record("revisit", name, block, facts)
         return
     block = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + to_chunks(payload)
     facts["Content-Type"] = "application/http; msgtype=response"
     if len(block) <= segment:
-        yield _record("response", f"urn:page:{key}", block, facts)
+        yield _record("response", name, block, facts)
         return
     cuts = range(0, len(block), segment)
     for number, at in enumerate(cuts, 1):
@@ -92,16 +95,16 @@ def page_records(key: str, url: str | None, payload: bytes, original: str, segme
         if number == len(cuts):
             named["WARC-Segment-Total-Length"] = len(block)
         if number == 1:
-            yield _record("response", f"urn:page:{key}", block[at: at + segment], facts | named)
+            yield _record("response", name, block[at: at + segment], facts | named)
         else:
-            named["WARC-Segment-Origin-ID"] = f"<urn:page:{key}>"
-            yield _record("continuation", f"urn:page:{key}:{number}", block[at: at + segment], named)
+            named["WARC-Segment-Origin-ID"] = f"<{name}>"
+            yield _record("continuation", f"{name}:{number}", block[at: at + segment], named)
 
 
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        made = pa.array([digest(p.as_py() or b"") for p in batch.column(1)], pa.string())
-        yield pa.RecordBatch.from_arrays([batch.column(0), made], ["key", "digest"])
+        made = pa.array([digest(p.as_py() or b"") for p in batch.column("payload")], pa.string())
+        yield pa.RecordBatch.from_arrays([*batch.columns, made], [*batch.schema.names, "digest"])
 
 
 def _records(segment: int):
@@ -109,8 +112,8 @@ def _records(segment: int):
         made, size = [], 0
         for batch in batches:
             for row in zip(*batch.columns, strict=True):
-                key, url, payload, original = (value.as_py() for value in row)
-                for record in page_records(key, url, payload or b"", original, segment):
+                name, url, payload, said, original = (value.as_py() for value in row)
+                for record in page_records(name, url, payload or b"", said, original, segment):
                     made.append(record)
                     size += len(record)
                 if size > BATCH_BYTES:
@@ -124,20 +127,24 @@ def write_archive(pages: DataFrame, path: str, key: str = "page_id", url: str =
                   segment_bytes: int = SEGMENT_BYTES) -> None:
     """Write a gzip-compressed archive of ``pages`` to the new folder ``path``.
 
-    Among pages with equal content, that with the smallest key is the
-    response and the others revisit it. A null page has an empty payload. Keys
-    name records, so of repeated keys one row is archived. An empty table
-    gives a folder without records. Other columns are ignored.
+    Every row gives a record named ``urn:page:KEY:ROW``. Among rows with equal
+    content, that with the smallest key is the response and the others revisit
+    it; a missing key counts as largest and is left empty in the name, and of
+    equal keys the first row counts as smallest. A null page has an empty
+    payload. An empty table gives a folder without records. Other columns are
+    ignored.
     """
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(html).cast("binary").alias("payload"))
-    digests = rows.select("key", "payload").mapInArrow(_digests, rows.select("key", F.lit("").alias("digest")).schema)
-    first = digests.groupBy("key").agg(F.min("digest").alias("digest"))
-    original = first.groupBy("digest").agg(F.min("key").alias("original"))
-    originals = first.join(original, "digest").select("key", "original")
-    once = F.row_number().over(Window.partitionBy("key").orderBy(F.sha1(F.coalesce("payload", F.lit(b"")))))
-    placed = rows.join(originals, "key").withColumn("once", once).where("once = 1")
-    records = placed.select(F.col("key").cast("string").alias("key"), "url", "payload",
-                            F.col("original").cast("string").alias("original")).mapInArrow(
+    rows = rows.mapInArrow(_with_digests, rows.withColumn("digest", F.lit("")).schema)
+    rows = written(rows.withColumn("row", F.monotonically_increasing_id()), "pages-to-archive")
+    first = rows.groupBy(F.col("digest").alias("same")).agg(
+        F.min(F.struct(F.col("key").isNull().alias("unnamed"), "key", "row")).alias("first"), F.count(F.lit(1)).alias("pages"))
+    name = lambda key, row: F.concat(F.lit("urn:page:"), F.coalesce(key.cast("string"), F.lit("")), F.lit(":"), row)
+    # Only content that several pages share has anything to refer to.
+    placed = rows.join(first.where("pages > 1"), F.col("digest") == F.col("same"), "left")
+    records = placed.select(
+        name(F.col("key"), F.col("row")).alias("name"), "url", "payload", "digest",
+        F.when(F.col("row") != F.col("first.row"), name(F.col("first.key"), F.col("first.row"))).alias("original")).mapInArrow(
         _records(segment_bytes), "record binary")
     records.select(F.col("record").cast("string").alias("value")).write.option(
         "lineSep", "\r\n\r\n").option("compression", "gzip").text(path)

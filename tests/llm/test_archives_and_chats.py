@@ -19,22 +19,27 @@ def test_chunks_round_trip_and_hide_record_starts():
 def test_archive_round_trip(spark, tmp_dir):
     payloads = [None, b"", b"same", b"same", b"\xff\xfe\x00 not text", b"WARC/1.1\r\nWARC-Type: response\r\n\r\n" * 30,
                 "é\r\n\r\n".encode() * 900, b"same"]
-    rows = [(n + 1, "http://a/\r\nX: y" if n else None, p) for n, p in enumerate(payloads)] + [(8, "again", b"same")]
+    rows = [(n + 1, "http://a/\r\nX: y" if n else None, p) for n, p in enumerate(payloads)]
+    rows += [(8, "again", b"same"), (3, "again", b"same"), (5, "other", b"other"), (None, None, b"same"), (None, None, b"new")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html binary")
     warc.write_archive(pages, f"{tmp_dir}/archive", segment_bytes=600)
     records = warc.read_records(spark, f"{tmp_dir}/archive")
     assert records.where("type = 'continuation'").count() > 5
-    got = {r["record_id"]: r for r in warc.read_archive(spark, f"{tmp_dir}/archive").collect()}
-    assert len(got) == len(payloads)
+    read = warc.read_archive(spark, f"{tmp_dir}/archive").collect()
+    assert len({r["record_id"] for r in read}) == len(rows)
+    key = lambda name: name and name.split(":")[2]
     first = {}
-    for n, payload in enumerate(payloads):
-        payload = payload or b""
-        row, original = got[f"urn:page:{n + 1}"], first.setdefault(payload, n + 1)
-        assert (row["payload_bytes"], row["payload_digest"]) == (len(payload), warc.digest(payload))
-        if original == n + 1:
-            assert (row["type"], row["refers_to"], bytes(row["payload"])) == ("response", None, payload)
-        else:
-            assert (row["type"], row["refers_to"], row["payload"]) == ("revisit", f"urn:page:{original}", None)
+    for page, _, payload in sorted(rows, key=lambda row: (row[0] is None, row[0])):
+        first.setdefault(payload or b"", "" if page is None else str(page))
+    stated = lambda page, payload: ("" if page is None else str(page), len(payload or b""), warc.digest(payload or b""))
+    assert sorted((key(r["record_id"]), r["payload_bytes"], r["payload_digest"]) for r in read) == sorted(
+        stated(page, payload) for page, _, payload in rows)
+    responses = {bytes(r["payload"]): r for r in read if r["type"] == "response"}
+    assert {payload: key(r["record_id"]) for payload, r in responses.items()} == first
+    named = {r["payload_digest"]: r["record_id"] for r in responses.values()}
+    revisits = [r for r in read if r["type"] == "revisit"]
+    assert len(revisits) + len(responses) == len(rows)
+    assert all(r["refers_to"] == named[r["payload_digest"]] and r["payload"] is None for r in revisits)
     missing = records.where("segment is null or segment <> 2")
     with pytest.raises(Exception, match="segments missing"):
         warc.join_segments(missing).collect()
