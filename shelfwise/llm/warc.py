@@ -140,8 +140,10 @@ def write_archive(pages: DataFrame, path: str, key: str = "page_id", url: str =
     first = rows.groupBy(F.col("digest").alias("same")).agg(
         F.min(F.struct(F.col("key").isNull().alias("unnamed"), "key", "row")).alias("first"), F.count(F.lit(1)).alias("pages"))
     name = lambda key, row: F.concat(F.lit("urn:page:"), F.coalesce(key.cast("string"), F.lit("")), F.lit(":"), row)
-    # Only content that several pages share has anything to refer to.
-    placed = rows.join(first.where("pages > 1"), F.col("digest") == F.col("same"), "left")
+    # Only content that several pages share has anything to refer to. Stored, its size is known, and where
+    # it is small Spark joins it without shuffling the pages.
+    shared = written(first.where("pages > 1"), "shared-content")
+    placed = rows.join(shared, F.col("digest") == F.col("same"), "left")
     records = placed.select(
         name(F.col("key"), F.col("row")).alias("name"), "url", "payload", "digest",
         F.when(F.col("row") != F.col("first.row"), name(F.col("first.key"), F.col("first.row"))).alias("original")).mapInArrow(
