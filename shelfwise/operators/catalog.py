@@ -230,6 +230,28 @@ def backfill_details(books: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
+def grown_catalogue(books: DataFrame, added: DataFrame, details: DataFrame) -> DataFrame:
+    """The catalogue with ``added`` appended and, where missing, titles and author names filled from ``details``."""
+    own = added.select("asin", F.col("author_names").alias("own_names"))
+    grown = append_books(books, added).join(own, "asin", "left").join(latest_details(details), "asin", "left")
+    return grown.withColumn("title", F.coalesce("title", "book_title")).withColumn(
+        "author_names", F.coalesce("own_names", "author_names")).drop("own_names", "book_title")
+
+
+def site_books(books: DataFrame, reviews: DataFrame) -> DataFrame:
+    """One row per book with what the site searches, filters and sorts by.
+
+    Of several documents of a book, the one with the greatest ``_id`` counts.
+    ``reviews`` holds one row per review id.
+    """
+    shown = ["title", "author_names", "categories", "price"]
+    latest = books.groupBy("asin").agg(F.max_by(F.struct(*shown), "_id").alias("book")).select("asin", "book.*")
+    rated = reviews.groupBy("asin").agg(F.count(F.lit(1)).alias("reviews"), F.avg("overall").alias("avg_rating"))
+    return latest.join(rated, "asin", "left").select(
+        "asin", "title", "author_names", "categories", genre(F.col("categories")).alias("genre"), "price",
+        F.coalesce("reviews", F.lit(0)).alias("review_count"), "avg_rating")
+
+
 def with_genre(books: DataFrame) -> DataFrame:
     return books.withColumn("genre", genre(F.col("categories")))
 
@@ -239,5 +261,5 @@ __all__ = [
     "sort_by_reviews", "sort_by_genre", "books_to_add", "append_books",
     "rejected_book_submissions", "reviews_to_add", "rejected_review_submissions",
     "latest_review_submissions", "merge_review_submissions", "books_missing_details",
-    "latest_details", "backfill_details", "with_genre",
+    "latest_details", "backfill_details", "grown_catalogue", "site_books", "with_genre",
 ]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.catalog import clean_price, genre
+from shelfwise.functions.text import WHITESPACE_RUN
 from shelfwise.operators.reviews import distinct_reviews
 from shelfwise.operators.stats import pearson_columns
 from shelfwise.operators.text import top_per_group
@@ -48,19 +49,14 @@ def price_rating_correlation_by_genre(books: DataFrame, reviews: DataFrame) -> D
     return docs.join(ratings, "asin").groupBy("genre").agg(*pearson_columns(F.col("x"), F.col("y")))
 
 
-# Separators between author names: commas, semicolons, ampersands and the
-# word "and" (any case) between spaces.
-AUTHOR_SEPARATORS = r"\s*[,;&]\s*|\s+(?i:and)\s+"
-
-
-def _clean_author(piece) -> F.Column:
-    collapsed = F.trim(F.regexp_replace(piece, r"\s+", " "))
-    return F.lower(F.trim(F.regexp_replace(collapsed, r"(?i)^by ", "")))
+# Between author names: commas, semicolons, ampersands and the word "and" between spaces.
+AUTHOR_SEPARATORS = "[,;&]| and "
 
 
 def author_names(names) -> F.Column:
     """Normalized author names of an ``author_names`` string, empty ones dropped."""
-    pieces = F.transform(F.split(names, AUTHOR_SEPARATORS, -1), _clean_author)
+    text = F.regexp_replace(F.lower(names), WHITESPACE_RUN, " ")
+    pieces = F.transform(F.split(text, AUTHOR_SEPARATORS, -1), lambda p: F.trim(F.regexp_replace(F.trim(p), "^by ", "")))
     return F.filter(pieces, lambda p: p != F.lit(""))
 
 

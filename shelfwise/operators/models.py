@@ -289,7 +289,7 @@ def topic_vocabulary(counts: DataFrame, size: int = 4000, max_share: float = 0.5
     """``(word, i)``: the ``size`` words in the most books, skipping words in over ``max_share`` of them."""
     n_docs = counts.select("asin").distinct().count()
     df = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    kept = df.where((F.col("df") >= min_docs) & (F.col("df") <= max_share * n_docs))
+    kept = df.where((F.col("word") != "") & (F.col("df") >= min_docs) & (F.col("df") <= max_share * n_docs))
     top = kept.orderBy(F.desc("df"), F.asc("word")).limit(size)
     # At most ``size`` rows: numbering them in one task is bounded.
     return top.select("word", (F.row_number().over(Window.orderBy(F.desc("df"), F.asc("word"))) - 1).alias("i"))
@@ -299,6 +299,9 @@ def book_topics(counts: DataFrame, k: int = 10, vocabulary: int = 4000, max_iter
                 seed: int = 5) -> tuple[DataFrame, DataFrame]:
     """LDA over books' lower-cased term counts: per-book mixtures and per-topic top words.
 
+    A book without any word of the vocabulary leans to no topic: its mixture
+    is even and its top topic is null.
+
     The expectation-maximization optimizer passes over every book each
     iteration (its graph is checkpointed every few iterations); the online
     optimizer's small mini-batches collapsed nearly every book into one topic.
@@ -314,6 +317,9 @@ def book_topics(counts: DataFrame, k: int = 10, vocabulary: int = 4000, max_iter
         "asin", "topic_mixture",
         F.array_position("topic_mixture", F.array_max("topic_mixture")).cast("int").alias("top_topic"),
     ).withColumn("top_topic", F.col("top_topic") - 1)
+    even = F.array_repeat(F.lit(1.0 / k), k)
+    mixtures = counts.select("asin").distinct().join(mixtures, "asin", "left").select(
+        "asin", F.coalesce("topic_mixture", even).alias("topic_mixture"), "top_topic")
     topics = model.describeTopics(10).select(
         "topic", F.explode(F.arrays_zip("termIndices", "termWeights")).alias("t")
     ).select("topic", F.col("t.termIndices").alias("i"), F.col("t.termWeights").alias("weight")).join(

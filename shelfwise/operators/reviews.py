@@ -7,7 +7,7 @@ one row per id, so the deduplicating shuffle moves only narrow rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.time import utc_date_of_seconds
@@ -88,6 +88,36 @@ def monthly_volume(reviews: DataFrame) -> DataFrame:
     )
 
 
+def rating_outliers(reviews: DataFrame, star_ratings: DataFrame, least: int = 3, limit: float = 3.29) -> DataFrame:
+    """Months in which a book's mean rating departs from all its earlier ratings by over ``limit`` standard errors.
+
+    Ratings are counted per book and month before the running sums, so the
+    window sees one row per month however many ratings a book has. Months are
+    in UTC; ``rated_at`` holds UTC without a time zone.
+    """
+    month = lambda date: F.date_format(date, "yyyy-MM").alias("month")
+    written = distinct_reviews(reviews, "asin", "overall", "unixReviewTime").select(
+        "asin", "overall", month(utc_date_of_seconds(F.col("unixReviewTime"))))
+    given = star_ratings.select("rating_id", "asin", "overall", "rated_at").distinct().select(
+        "asin", "overall", month(F.col("rated_at").cast("date")))
+    ratings = written.unionByName(given).where(
+        F.col("asin").isNotNull() & F.col("month").isNotNull() & is_star_rating(F.col("overall")))
+    monthly = ratings.groupBy("asin", "month").agg(
+        F.count(F.lit(1)).alias("ratings"), F.sum("overall").alias("stars"),
+        F.sum(F.col("overall") * F.col("overall")).alias("squares"))
+    earlier = Window.partitionBy("asin").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    monthly = monthly.select("*", *[F.sum(c).over(earlier).alias(f"past_{c}") for c in ("ratings", "stars", "squares")])
+    both = lambda c: F.col(c) + F.col(f"past_{c}")
+    # Whole numbers up to the root: a spread of exactly zero is recognised as such.
+    spread = F.sqrt(both("ratings") * both("squares") - both("stars") * both("stars")) / both("ratings")
+    error = spread * F.sqrt(1 / F.col("ratings") + 1 / F.col("past_ratings"))
+    compared = monthly.where((F.col("ratings") >= least) & (F.col("past_ratings") > 0)).select(
+        "asin", "month", "ratings", (F.col("stars") / F.col("ratings")).alias("avg_rating"), "past_ratings",
+        (F.col("past_stars") / F.col("past_ratings")).alias("past_avg"), error.alias("error"))
+    deviation = F.try_divide(F.col("avg_rating") - F.col("past_avg"), F.col("error"))
+    return compared.withColumn("deviation", deviation).where(F.abs("deviation") > limit).drop("error")
+
+
 def duplicate_ids(reviews: DataFrame) -> DataFrame:
     """``(id, copies)`` for every id imported more than once."""
     return (

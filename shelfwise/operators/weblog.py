@@ -78,9 +78,9 @@ def _query_param(query: Column, name: str) -> Column:
 def search_queries(log: DataFrame) -> DataFrame:
     """``(id, query, by_author)`` for each distinct search record with a usable q."""
     records = distinct_records(log, "path").where(F.col("path").startswith("/search?"))
-    query_string = F.regexp_extract(F.col("path"), r"^/search\?(.*)$", 1)
-    raw_q = _query_param(query_string, "q")
-    decoded = F.try_url_decode(raw_q)
+    query_string = F.regexp_extract(F.col("path"), r"(?s)^/search\?(.*)$", 1)
+    # A percent sign that starts no escape stands for itself.
+    decoded = F.try_url_decode(F.regexp_replace(_query_param(query_string, "q"), "%(?![0-9A-Fa-f]{2})", "%25"))
     cleaned = F.lower(F.trim(F.regexp_replace(decoded, WHITESPACE_RUN, " ")))
     by_author = F.coalesce(query_string.rlike(r"(?:^|&)by=author(?:&|$)"), F.lit(False))
     return (
@@ -99,6 +99,36 @@ def top_search_terms(log: DataFrame, k: int = 20) -> DataFrame:
     return top.select(F.col("rank").cast("int"), "query", "searches", "author_searches")
 
 
+def _pieces(text: Column, length: int) -> Column:
+    """Every substring of ``length`` characters; a shorter text is its only piece."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - (length - 1), F.lit(1)))
+    return F.transform(starts, lambda at: F.substring(text, at, F.lit(length)))
+
+
+def searches_without_results(log: DataFrame, books: DataFrame, details: DataFrame) -> DataFrame:
+    """``(query, by_author, searches)`` for each search text that no title, or no author entry, contains.
+
+    A name that contains a query also contains the query's rarest piece of
+    three characters, so queries and names meet in a join on that piece and
+    only those that share it are compared.
+    """
+    kind = ["by_author", "piece"]
+    asked = search_queries(log).groupBy("query", "by_author").agg(F.count(F.lit(1)).alias("searches"))
+    titles = books.select(F.lit(False).alias("by_author"), F.lower("title").alias("name"))
+    authors = details.join(books.select("asin"), "asin", "left_semi").select(
+        F.lit(True).alias("by_author"), F.lower("author_names").alias("name"))
+    names = titles.unionByName(authors).where("name is not null").distinct()
+    # Queries of one or two characters are pieces themselves.
+    pieces = F.array_distinct(F.concat(*[_pieces(F.col("name"), n) for n in (1, 2, 3)]))
+    held = names.select("by_author", "name", F.explode(pieces).alias("piece"))
+    wanted = asked.select("query", "by_author", F.explode(F.array_distinct(_pieces(F.col("query"), 3))).alias("piece"))
+    common = held.join(wanted.select(*kind), kind, "left_semi").groupBy(*kind).agg(F.count(F.lit(1)).alias("names"))
+    rarest = wanted.join(common, kind, "left").groupBy("query", "by_author").agg(
+        F.min_by("piece", F.struct(F.coalesce("names", F.lit(0)), "piece")).alias("piece"))
+    found = rarest.join(held, kind).where(F.col("name").contains(F.col("query"))).select("query", "by_author")
+    return asked.join(found, ["query", "by_author"], "left_anti").select("query", "by_author", "searches")
+
+
 LATENESS_BUCKETS = ("on_time", "under_1m", "under_1h", "under_1d", "1d_or_more")
 
 

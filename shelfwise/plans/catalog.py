@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import catalog, insights, pages, quality
 from shelfwise.sources.tables import load_table
-from shelfwise.storage import new_run_dir, publish
+from shelfwise.storage import commit_run, new_output_run, new_run_dir, publish, stored
 
 # Genre of a document in SQL: last element of its first category path.
 GENRE_SQL = "categories[1][-1]"
@@ -277,11 +277,10 @@ def author_catalogue(spark: SparkSession, root: str) -> DataFrame:
 
 AUTHOR_CATALOGUE_SQL = r"""
 WITH pieces AS (
-  SELECT asin, unnest(regexp_split_to_array(author_names, '\s*[,;&]\s*|\s+(?i:and)\s+')) AS p
+  SELECT asin, unnest(regexp_split_to_array(regexp_replace(lower(author_names), '[ \t\n\r\f\x0B]+', ' ', 'g'),
+                                            '[,;&]| and ')) AS p
   FROM book_details),
-names AS (
-  SELECT DISTINCT lower(trim(regexp_replace(trim(regexp_replace(p, '\s+', ' ', 'g')), '^(?i:by) ', ''))) AS author, asin
-  FROM pieces),
+names AS (SELECT DISTINCT trim(regexp_replace(trim(p), '^by ', '')) AS author, asin FROM pieces),
 ab AS (SELECT * FROM names WHERE author <> '' AND asin IS NOT NULL),
 r AS (SELECT DISTINCT id, asin, overall FROM reviews),
 ar AS (SELECT ab.author, count(*) AS reviews, avg(overall) AS avg_rating FROM ab JOIN r ON ab.asin = r.asin GROUP BY ab.author),
@@ -352,14 +351,48 @@ SELECT word, list_sort(list(asin)) AS asins FROM w WHERE word <> '' GROUP BY wor
 
 def extract_details_from_pages(spark: SparkSession, root: str) -> DataFrame:
     """Title and author of every stored product page; also stored as details for backfilling."""
-    found = publish(spark, new_run_dir(spark, "page-details"),
-                    pages=pages.extract_details(load_table(spark, root, "book_pages")))["pages"]
-    publish(spark, new_run_dir(spark, "book-details"), book_details=pages.as_book_details(found))
+    return extract_details_to(spark, root, new_run_dir(spark, "page-details"))
+
+
+def extract_details_to(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    stored_pages = load_table(spark, root, "book_pages")
+    found = publish(spark, f"{out_dir}/extracted", pages=pages.extract_details(stored_pages))["pages"]
+    publish(spark, out_dir, book_details=pages.as_book_details(found, stored_pages))
     return found
 
 
-def write_page_details(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
-    """Extract page details and write them as a details table for backfilling."""
-    details = pages.as_book_details(extract_details_from_pages(spark, root))
-    details.write.parquet(out_dir)
-    return spark.read.parquet(out_dir)
+def refresh_site_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    """The table on which the site searches, filters and sorts books, after all submissions and scraped details.
+
+    Stores the grown catalogue, the merged reviews and the rejected submissions
+    with it as one run: readers see all of it or the previous version.
+    """
+    return refresh_site_catalogue_to(spark, root, new_run_dir(spark, "site"))
+
+
+def refresh_site_catalogue_to(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    books, new_books = _books(spark, root), load_table(spark, root, "new_books")
+    new_reviews = load_table(spark, root, "new_reviews")
+    run_dir = new_output_run(out_dir)
+    added = stored(catalog.books_to_add(books, new_books), f"{run_dir}/added_books")
+    grown = stored(catalog.grown_catalogue(books, added, load_table(spark, root, "book_details")), f"{run_dir}/books")
+    merged = catalog.merge_review_submissions(load_table(spark, root, "reviews"), new_reviews)
+    merged = stored(merged, f"{run_dir}/reviews")
+    stored(catalog.rejected_book_submissions(new_books), f"{run_dir}/rejected_books")
+    stored(catalog.rejected_review_submissions(new_reviews), f"{run_dir}/rejected_reviews")
+    site = stored(catalog.site_books(grown, merged), f"{run_dir}/site_books")
+    commit_run(spark, out_dir, run_dir)
+    return site
+
+
+REFRESH_SITE_CATALOGUE_SQL = f"""
+WITH {MERGED_STORE_SQL},
+added AS ({ADD_BOOKS_SQL}),
+c AS (SELECT _id, asin, title, NULL AS author_names, categories, price FROM books
+      UNION ALL SELECT 'sub-' || submission_id, asin, title, author_names, categories, price FROM added),
+d AS (SELECT *, row_number() OVER (PARTITION BY asin ORDER BY id DESC) AS rn FROM book_details),
+o AS (SELECT *, row_number() OVER (PARTITION BY asin ORDER BY _id DESC) AS rn FROM c),
+s AS (SELECT asin, count(*) AS n, avg(overall) AS avg_rating FROM merged GROUP BY asin)
+SELECT o.asin, coalesce(o.title, d.book_title) AS title, coalesce(o.author_names, d.author_names) AS author_names,
+       o.categories, o.{GENRE_SQL} AS genre, o.price, coalesce(s.n, 0) AS review_count, s.avg_rating
+FROM o LEFT JOIN d ON o.asin = d.asin AND d.rn = 1 LEFT JOIN s ON o.asin = s.asin WHERE o.rn = 1"""

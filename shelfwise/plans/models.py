@@ -70,7 +70,7 @@ def book_clusters_by_reviews(spark: SparkSession, root: str, k: int = 8) -> Data
 def review_topics_to(spark: SparkSession, root: str, out_dir: str, k: int = 10) -> DataFrame:
     reviews = spread(load_table(spark, root, "reviews").select("asin", "reviewText"))
     lowered = reviews.where(F.col("asin").isNotNull()).select("asin", F.lower("reviewText").alias("reviewText"))
-    counts = text.term_counts(text.tokenize(lowered)).where(F.col("word") != "")
+    counts = text.term_counts(text.tokenize(lowered))
     mixtures, topics = models.book_topics(counts, k)
     topics.write.parquet(f"{out_dir}/topics")
     return mixtures

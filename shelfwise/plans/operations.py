@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.text import normalize_spaces
 from shelfwise.functions.time import utc_date_of_seconds
 from shelfwise.operators import catalog
-from shelfwise.operators.reviews import distinct_reviews
+from shelfwise.operators.reviews import distinct_reviews, rating_outliers
 from shelfwise.plans import ingest, weblog
 from shelfwise.sources.tables import load_table
 
@@ -55,6 +55,31 @@ SELECT asin, strftime(make_timestamp(unixReviewTime * 1000000::BIGINT), '%Y-%m')
 FROM r GROUP BY 1, 2"""
 
 
+def book_rating_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Months in which a book's mean rating departs sharply from its own history, for moderation.
+
+    Pools reviews and star ratings. The limit of 3.29 standard errors is
+    passed by chance about once in a thousand months.
+    """
+    return rating_outliers(load_table(spark, root, "reviews"), load_table(spark, root, "star_ratings"))
+
+
+BOOK_RATING_OUTLIERS_SQL = """
+WITH r AS (SELECT asin, overall, strftime(make_timestamp(unixReviewTime * 1000000::BIGINT), '%Y-%m') AS month
+           FROM (SELECT DISTINCT id, asin, overall, unixReviewTime FROM reviews)
+           UNION ALL SELECT asin, overall, strftime(rated_at, '%Y-%m')
+           FROM (SELECT DISTINCT rating_id, asin, overall, rated_at FROM star_ratings)),
+ok AS (SELECT * FROM r WHERE asin IS NOT NULL AND month IS NOT NULL AND overall BETWEEN 1 AND 5),
+m AS (SELECT asin, month, count(*) AS ratings, avg(overall) AS avg_rating FROM ok GROUP BY asin, month),
+h AS (SELECT m.asin, m.month, m.ratings, m.avg_rating, count(*) FILTER (WHERE ok.month < m.month) AS past_ratings,
+             avg(ok.overall) FILTER (WHERE ok.month < m.month) AS past_avg, stddev_pop(ok.overall) AS s
+      FROM m JOIN ok ON ok.asin = m.asin AND ok.month <= m.month GROUP BY ALL),
+d AS (SELECT * EXCLUDE (s), CASE WHEN s > 0 THEN
+             (avg_rating - past_avg) / (s * sqrt(1 / ratings + 1 / past_ratings)) END AS deviation
+      FROM h WHERE ratings >= 3 AND past_ratings > 0)
+SELECT * FROM d WHERE abs(deviation) > 3.29"""
+
+
 def reviewer_duplicate_texts(spark: SparkSession, root: str, min_books: int = 2) -> DataFrame:
     """Reviewers who post the same review text under several books: a spam signal.
 
@@ -66,16 +91,9 @@ def reviewer_duplicate_texts(spark: SparkSession, root: str, min_books: int = 2)
     keyed = reviews.select(
         "reviewerID", "asin", "id", normalize_spaces(F.col("reviewText")).alias("text")
     ).where(F.col("reviewerID").isNotNull() & F.col("asin").isNotNull() & F.col("text").isNotNull())
-    # Group on a hash of the text; the text itself is carried, not grouped on.
-    grouped = keyed.groupBy("reviewerID", F.xxhash64("text").alias("text_hash")).agg(
-        F.count_distinct("asin").alias("books"),
-        F.count(F.lit(1)).alias("reviews"),
-        F.min("text").alias("text"),
-        F.max("text").alias("text_check"),
-    )
-    # Equal hashes of different texts would show as text != text_check; keep exact groups only.
-    exact = grouped.where(F.col("text") == F.col("text_check"))
-    return exact.where(F.col("books") >= min_books).select("reviewerID", "text", "books", "reviews")
+    grouped = keyed.groupBy("reviewerID", "text").agg(
+        F.count_distinct("asin").alias("books"), F.count(F.lit(1)).alias("reviews"))
+    return grouped.where(F.col("books") >= min_books)
 
 
 REVIEWER_DUPLICATE_TEXTS_SQL = r"""

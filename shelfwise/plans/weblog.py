@@ -74,7 +74,7 @@ def top_search_terms(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     return weblog.top_search_terms(_log(spark, root), k)
 
 
-TOP_SEARCH_TERMS_SQL = r"""
+SEARCHES_SQL = r"""
 WITH log AS (SELECT DISTINCT id, path FROM request_log WHERE starts_with(path, '/search?')),
 qs AS (SELECT id, regexp_extract(path, '^/search\?(.*)$', 1) AS q FROM log),
 p AS (SELECT id,
@@ -82,13 +82,30 @@ p AS (SELECT id,
                                   '[ \t\n\r\f\x0B]+', ' ', 'g'))) AS query,
         regexp_matches(q, '(?:^|&)q=') AS has_q,
         regexp_matches(q, '(?:^|&)by=author(?:&|$)') AS by_author
-      FROM qs),
+      FROM qs)"""
+
+TOP_SEARCH_TERMS_SQL = SEARCHES_SQL + """,
 c AS (SELECT query, count(*) AS searches, count(*) FILTER (WHERE by_author) AS author_searches
       FROM p WHERE has_q AND query <> '' GROUP BY query)
 SELECT CAST(row_number() OVER (ORDER BY searches DESC, query) AS INT) AS rank, *
 FROM c ORDER BY rank LIMIT 20"""
 
 
+def searches_without_results(spark: SparkSession, root: str) -> DataFrame:
+    """Search texts that find no catalogue book, with how often they were sent: books that readers want."""
+    return weblog.searches_without_results(_log(spark, root), load_table(spark, root, "books"),
+                                           load_table(spark, root, "book_details"))
+
+
+SEARCHES_WITHOUT_RESULTS_SQL = SEARCHES_SQL + """,
+names AS (SELECT false AS by_author, lower(title) AS name FROM books
+          UNION SELECT true, lower(author_names) FROM book_details WHERE asin IN (SELECT asin FROM books))
+SELECT query, by_author, count(*) AS searches FROM p
+WHERE has_q AND query <> ''
+  AND NOT EXISTS (SELECT 1 FROM names n WHERE n.by_author = p.by_author AND contains(n.name, p.query))
+GROUP BY query, by_author"""
+
+
 def late_request_report(spark: SparkSession, root: str) -> DataFrame:
     """Records per arrival-lateness bucket and the largest lateness in whole seconds."""
     return weblog.lateness_report(_log(spark, root))

@@ -67,6 +67,12 @@ def current_run(spark: SparkSession, out_dir: str) -> str:
     return commits.orderBy(commits.committed_at.desc()).first()["run_dir"]
 
 
+def stored(table: DataFrame, path: str) -> DataFrame:
+    """``table`` written to the new folder ``path`` and read back."""
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def publish(spark: SparkSession, out_dir: str, **tables: DataFrame) -> dict[str, DataFrame]:
     """Write ``tables`` as one run of ``out_dir``, record it as current, and return them read back.
 
@@ -74,7 +80,6 @@ def publish(spark: SparkSession, out_dir: str, **tables: DataFrame) -> dict[str,
     repeating a job never applies its input twice.
     """
     run_dir = new_output_run(out_dir)
-    for name, table in tables.items():
-        table.write.parquet(f"{run_dir}/{name}")
+    written = {name: stored(table, f"{run_dir}/{name}") for name, table in tables.items()}
     commit_run(spark, out_dir, run_dir)
-    return {name: spark.read.schema(table.schema).parquet(f"{run_dir}/{name}") for name, table in tables.items()}
+    return written

@@ -9,7 +9,7 @@ import duckdb
 
 TABLES = (
     "reviews", "books", "book_details", "request_log", "book_pages",
-    "metadata_lines", "review_export_lines", "new_books", "new_reviews",
+    "metadata_lines", "review_export_lines", "new_books", "new_reviews", "star_ratings",
 )
 
 

@@ -48,3 +48,24 @@ def test_rating_model_shape(spark, sf001, tmp_dir):
     assert scored.count() == texts
     metrics = spark.read.json(f"{tmp_dir}/metrics").first()
     assert metrics["held_out_reviews"] > 0 and metrics["mae"] < metrics["baseline_mae"]
+
+
+def test_every_book_with_text_has_topics_and_a_cluster(spark, sf001, tmp_dir):
+    texts = load_table(spark, sf001, "reviews").where("asin is not null and reviewText is not null")
+    books = texts.select("asin").distinct().count()
+    topics = model_plans.review_topics_to(spark, sf001, tmp_dir, k=5).collect()
+    assert len(topics) == len({r.asin for r in topics}) == books
+    assert all(len(r.topic_mixture) == 5 and sum(r.topic_mixture) == pytest.approx(1) for r in topics)
+    clusters = model_plans.book_clusters_by_reviews(spark, sf001, k=4).collect()
+    assert len(clusters) == len({r.asin for r in clusters}) <= books and {r.cluster for r in clusters} <= set(range(4))
+
+
+def test_words_used_alike_have_near_vectors(spark):
+    # Sentences made up for the test: "cat" and "dog" stand in the same places, "tax" in others.
+    draw = random.Random(3)
+    lines = [f"the {draw.choice(['cat', 'dog'])} sleeps on a warm mat" if n % 2 else f"pay your tax before april {n % 7}"
+             for n in range(3000)]
+    vectors = models.word_vectors(spark.createDataFrame([(t,) for t in lines], "reviewText string"), size=16, partitions=1)
+    known = {r.word: r.vector for r in vectors.where("word in ('cat', 'dog', 'tax')").collect()}
+    cosine = lambda a, b: sum(x * y for x, y in zip(a, b)) / math.hypot(*a) / math.hypot(*b)
+    assert cosine(known["cat"], known["dog"]) > cosine(known["cat"], known["tax"])
