@@ -14,17 +14,16 @@ from pyspark.sql import functions as F
 _UTC = " +00:00"
 
 
-def event_time(raw: Column) -> Column:
-    s = F.trim(raw)
+def event_time(s: Column) -> Column:
     plain = F.when(
         s.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"),
         F.try_to_timestamp(F.concat(s, F.lit(_UTC)), F.lit("yyyy-MM-dd HH:mm:ss XXX")),
     )
     iso = F.when(
-        s.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{3})?Z\z"),
+        s.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z\z"),
         F.try_to_timestamp(
             F.regexp_replace(s, "Z$", " +00:00"),
-            F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSS] XXX"),
+            F.lit("yyyy-MM-dd'T'HH:mm:ss.SSS XXX"),
         ),
     )
     epoch_ms = F.when(s.rlike(r"^\d{10,16}\z"), F.timestamp_millis(s.try_cast("bigint")))

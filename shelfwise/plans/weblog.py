@@ -10,16 +10,14 @@ from shelfwise.storage import new_run_dir, publish
 
 # Event time in SQL: the log's four timestamp forms, read as UTC; else null.
 EVENT_TIME_SQL = r"""CASE
-  WHEN regexp_full_match(trim(timestamp), '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
-    THEN try_strptime(trim(timestamp), '%Y-%m-%d %H:%M:%S')
-  WHEN regexp_full_match(trim(timestamp), '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z')
-    THEN try_strptime(trim(timestamp), '%Y-%m-%dT%H:%M:%S.%gZ')
-  WHEN regexp_full_match(trim(timestamp), '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z')
-    THEN try_strptime(trim(timestamp), '%Y-%m-%dT%H:%M:%SZ')
-  WHEN regexp_full_match(trim(timestamp), '\d{10,16}')
-    THEN make_timestamp(CAST(trim(timestamp) AS BIGINT) * 1000)
-  WHEN regexp_full_match(trim(timestamp), '[A-Za-z]{3} +[A-Za-z]{3} +\d{1,2} \d{2}:\d{2}:\d{2} \d{4}')
-    THEN try_strptime(regexp_replace(trim(timestamp), ' +', ' ', 'g'), '%a %b %d %H:%M:%S %Y')
+  WHEN regexp_full_match(timestamp, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+    THEN try_strptime(timestamp, '%Y-%m-%d %H:%M:%S')
+  WHEN regexp_full_match(timestamp, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z')
+    THEN try_strptime(timestamp, '%Y-%m-%dT%H:%M:%S.%gZ')
+  WHEN regexp_full_match(timestamp, '\d{10,16}')
+    THEN make_timestamp(CAST(timestamp AS BIGINT) * 1000)
+  WHEN regexp_full_match(timestamp, '[A-Za-z]{3} +[A-Za-z]{3} +\d{1,2} \d{2}:\d{2}:\d{2} \d{4}')
+    THEN try_strptime(regexp_replace(timestamp, ' +', ' ', 'g'), '%a %b %d %H:%M:%S %Y')
 END"""
 
 DISTINCT_LOG_SQL = f"log AS (SELECT DISTINCT *, {EVENT_TIME_SQL} AS event_time FROM request_log)"

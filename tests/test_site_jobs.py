@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from shelfwise.functions.time import event_time
 from shelfwise.operators import insights, reviews, similarity, weblog
 from shelfwise.plans import catalog
 from shelfwise.storage import current_run
@@ -65,3 +66,12 @@ def test_the_newest_page_fills_in_details(spark, sf001, tmp_dir):
         pages.groupBy("asin").agg(F.date_format(F.max("fetched_at"), "yyyyMMddHHmmss").alias("fetched")), "asin")
     assert details.count() == pages.count()
     assert newest.where("not startswith(id, fetched)").count() == 0
+
+
+def test_log_times_have_four_forms(spark):
+    # The last five, made up for the test, are in none of them.
+    texts = ["2024-01-02 03:04:05", "2024-01-02T03:04:05.000Z", "1704164645000", "Tue Jan 2 03:04:05 2024",
+             " 2024-01-02 03:04:05", "2024-01-02T03:04:05Z", "2024-01-02", "2024-13-02 03:04:05", None]
+    table = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in table.select(F.unix_seconds(event_time(table["t"]))).collect()]
+    assert got == [1704164645] * 4 + [None] * 5
