@@ -3,8 +3,8 @@
 Mark-up first splits a page into blocks and settles those that it names
 (menus, forms, comments). The first pass then decides clear cases: long
 blocks with many stop words are text, blocks made of links are not. Short or
-unusual blocks stay open, and the second pass gives them the label of the
-nearest decided block.
+unusual blocks stay open, and the second pass takes them as text inside a
+marked article and gives them the label of the nearest decided block elsewhere.
 """
 
 from __future__ import annotations
@@ -143,8 +143,9 @@ def main_text(html: str) -> str:
 
     Character references are decoded, white space inside a block becomes one
     space, and a tag cut off by the page's end is dropped. If mark-up names an article, only its blocks are considered.
-    Blocks that stay open take the label of the nearest decided block, text
-    winning ties; if none is decided, all are text.
+    Blocks that stay open are text there, and on pages where no block is
+    clearly text. Elsewhere they take the label of the nearest decided block,
+    text winning ties.
     """
     page = _Blocks()
     unfinished = re.compile("<[a-zA-Z/!]").search(html, html.rfind(">") + 1)
@@ -153,12 +154,14 @@ def main_text(html: str) -> str:
     page._end_block()
     blocks = [b for b in page.blocks if b[2]] or page.blocks
     first = [_first_label(text, links) for text, links, _ in blocks]
+    if any(b[2] for b in blocks) or True not in first:
+        return "\n".join(text for (text, _, _), label in zip(blocks, first, strict=True) if label is not False)
     before, after = _nearest(first), _nearest(first[::-1])[::-1]
     kept = []
     for (text, _, _), label, (gap, left), (space, right) in zip(blocks, first, before, after, strict=True):
         if label is None:
             label = left or right if gap == space else left if gap < space else right
-        if label is None or label:
+        if label:
             kept.append(text)
     return "\n".join(kept)
 
