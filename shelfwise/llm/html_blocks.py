@@ -10,6 +10,7 @@ marked article and gives them the label of the nearest decided block elsewhere.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -39,6 +40,8 @@ FURNITURE = frozenset("nav footer aside form dialog menu".split())
 BLOCKS = frozenset("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure "
                    "footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table "
                    "tbody td tfoot th thead tr ul".split())
+#: Elements that a page's head may hold; any other one ends it.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that end when another of the same kind starts, up to the container given.
 SIBLINGS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "td": {"tr", "table"}, "th": {"tr", "table"},
@@ -49,6 +52,8 @@ NAMED_FURNITURE = re.compile(
     r"repl(?:y|ies)|cookies?|consent|gdpr|notices?|alert|popup|modal|footer|masthead|site-header|page-header|topbar|"
     r"menu|nav|navbar|navigation|sidebar|complementary|contentinfo|related|recommended|share|sharing|social|subscribe|"
     r"newsletter|signup|login|search|toolbar|widgets?|copyright|disclaimer)(?:$|[\s_-])", re.IGNORECASE)
+#: Parts of names that mark other texts than the article, which may be articles themselves.
+OTHER_TEXTS = re.compile(r"comment|disqus|repl(?:y|ies)|related|recommended|sponsor|promo", re.IGNORECASE)
 #: Class names and ids that mark the article itself where no element does.
 NAMED_ARTICLE = re.compile(
     r"(?:^|\s)(?:article|article-?body|article-?content|post-?content|post-?body|entry-?content|story-?body|"
@@ -60,12 +65,21 @@ LINK_SHARE = 0.5
 
 
 class _Blocks(HTMLParser):
-    """Splits a page into blocks: text, characters in links, and whether the article holds it."""
+    """Splits a page into blocks: text, characters in links, the article that holds it, and its marks.
+
+    A mark is an element that its name makes site furniture. Page wrappers
+    have such names too ("has-sidebar"), so marks are judged when the whole
+    page is known. Articles are numbered from 1; 0 stands for none.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, bool]] = []
-        self.open: list[tuple[str, bool, bool]] = []  # element, furniture, article
+        self.blocks: list[tuple[str, int, int, tuple[int, ...]]] = []
+        self.open: list[tuple[str, bool, int, tuple[int, ...]]] = []  # element, furniture, article, marks
+        self.around: list[tuple[int, ...]] = [()]  # the marks around each article
+        self.wrappers: set[int] = set()  # marks around a main element
+        self.others: set[int] = set()  # marks of other texts
+        self.marks = 0
         self.parts: list[str] = []
         self.link_chars = 0
         self.links = 0
@@ -73,11 +87,20 @@ class _Blocks(HTMLParser):
     def _end_block(self):
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append((text, self.link_chars, self._within(2)))
+            _, _, article, marks = self._within()
+            self.blocks.append((text, self.link_chars, article, marks))
         self.parts, self.link_chars = [], 0
 
-    def _within(self, what: int) -> bool:
-        return bool(self.open) and self.open[-1][what]
+    def _within(self) -> tuple[str, bool, int, tuple[int, ...]]:
+        return self.open[-1] if self.open else ("", False, 0, ())
+
+    def wrapping(self) -> set[int]:
+        """Marks that hold the article: a main element, or the article with the most text outside links."""
+        sizes = Counter()
+        for text, links, article, marks in self.blocks:
+            if not self.others.intersection(marks) and (article or not marks):
+                sizes[article] += len(text) - links
+        return self.wrappers.union(self.around[max(sizes, key=sizes.get, default=0)])
 
     def _close(self, tag: str, upto: set[str] | frozenset[str] = frozenset()):
         for at in range(len(self.open) - 1, -1, -1):
@@ -88,6 +111,8 @@ class _Blocks(HTMLParser):
                 return
 
     def handle_starttag(self, tag, attrs):
+        if tag == "body" or tag not in IN_HEAD and self._within()[0] == "head":
+            self._close("head")
         if tag == "br":
             self.parts.append(" ")
         if tag == "a":
@@ -101,12 +126,24 @@ class _Blocks(HTMLParser):
             return
         named = {name: value or "" for name, value in attrs}
         names = f"{named.get('class', '')} {named.get('id', '')} {named.get('role', '')}"
-        article = self._within(2) or tag in ("article", "main") or bool(NAMED_ARTICLE.search(names))
-        furniture = (self._within(1) or tag in DROPPED or tag in FURNITURE or "hidden" in named
-                     or tag == "header" and not self._within(2)
-                     or tag not in ("body", "html", "article", "main") and bool(NAMED_FURNITURE.search(names))
-                     or tag == "article" and "comment" in names.lower())
-        self.open.append((tag, furniture, article))
+        _, furniture, article, marks = self._within()
+        furniture = (furniture or tag in DROPPED or tag in FURNITURE and tag != "form" or "hidden" in named
+                     or tag == "header" and not article)
+        if tag == "main" and not furniture:
+            self.wrappers.update(marks)
+        if tag in ("article", "main") or NAMED_ARTICLE.search(names):
+            self.around.append(marks)
+            article = len(self.around) - 1
+        if (tag == "form" or tag not in ("body", "html", "article", "main") and NAMED_FURNITURE.search(names)
+                or tag == "article" and "comment" in names.lower()):
+            if tag in BLOCKS:
+                self.marks += 1
+                marks += (self.marks,)
+                if OTHER_TEXTS.search(names):
+                    self.others.add(self.marks)
+            else:
+                furniture = True
+        self.open.append((tag, furniture, article, marks))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -122,7 +159,9 @@ class _Blocks(HTMLParser):
             self._close(tag)
 
     def handle_data(self, data):
-        if not self._within(1):
+        if self._within()[0] == "head" and not data.isspace():
+            self._close("head")
+        if not self._within()[1]:
             self.parts.append(data)
             self.link_chars += self.links * len(data)
 
@@ -142,7 +181,9 @@ def main_text(html: str) -> str:
     """The article of a page: its blocks in page order, one per line.
 
     Character references are decoded, white space inside a block becomes one
-    space, and a tag cut off by the page's end is dropped. If mark-up names an article, only its blocks are considered.
+    space, and a tag cut off by the page's end is dropped. An element named
+    like site furniture is left out unless it holds the article or the whole
+    page. If mark-up names an article, only its blocks are considered.
     Blocks that stay open are text there, and on pages where no block is
     clearly text. Elsewhere they take the label of the nearest decided block,
     text winning ties.
@@ -152,13 +193,18 @@ def main_text(html: str) -> str:
     page.feed(html[: unfinished.start()] if unfinished else html)
     page.close()
     page._end_block()
-    blocks = [b for b in page.blocks if b[2]] or page.blocks
-    first = [_first_label(text, links) for text, links, _ in blocks]
+    wrapping = page.wrapping()
+    blocks = [(text, _first_label(text, links), article, len(set(marks) - wrapping)) for text, links, article, marks in page.blocks]
+    # Marks around everything are no furniture either.
+    least = min((marks for _, label, _, marks in blocks if label is not False), default=0)
+    blocks = [b for b in blocks if b[3] <= least]
+    blocks = [b for b in blocks if b[2]] or blocks
+    first = [label for _, label, _, _ in blocks]
     if any(b[2] for b in blocks) or True not in first:
-        return "\n".join(text for (text, _, _), label in zip(blocks, first, strict=True) if label is not False)
+        return "\n".join(text for text, label, _, _ in blocks if label is not False)
     before, after = _nearest(first), _nearest(first[::-1])[::-1]
     kept = []
-    for (text, _, _), label, (gap, left), (space, right) in zip(blocks, first, before, after, strict=True):
+    for (text, *_), label, (gap, left), (space, right) in zip(blocks, first, before, after, strict=True):
         if label is None:
             label = left or right if gap == space else left if gap < space else right
         if label:
