@@ -9,7 +9,7 @@ each message becomes one line of canonical JSON: sorted keys, no spaces.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.common import written
@@ -81,6 +81,33 @@ def argument_problems(arguments: Column, types: Column, required: Column) -> Col
             .otherwise(F.array_sort(F.concat(missing, surplus, wrong))))
 
 
+def _number_calls(calls: DataFrame) -> DataFrame:
+    """Each distinct call with a ``row`` of its own and its place ``nth`` among the ``shared`` calls of its identifier."""
+    calls = calls.select("conv_id", "turn", "call_id", "uses_call", "tool", "arguments").distinct()
+    same = Window.partitionBy("conv_id", "call_id")
+    named = calls.where("call_id is not null").withColumn("shared", F.count(F.lit(1)).over(same)).withColumn(
+        "nth", F.row_number().over(same.orderBy("turn", "tool", "arguments", "uses_call")))
+    unnamed = calls.where("call_id is null and (tool is not null or arguments is not null)")
+    numbered = named.unionByName(unnamed.withColumns({"shared": F.lit(0).cast("long"), "nth": F.lit(0)}))
+    return written(numbered.withColumn("row", F.monotonically_increasing_id()), "calls")
+
+
+def _references(calls: DataFrame) -> DataFrame:
+    """``calls`` for ``call_order``, named by ``row``: a shared identifier means its latest call so far, or else its next."""
+    none = F.lit(None).cast("long")
+    # At one turn, a call comes before those that use it, but not before itself.
+    uses = calls.where("uses_call is not null").select(
+        "conv_id", F.col("uses_call").alias("name"), "turn", F.when(F.col("uses_call") == F.col("call_id"), 0).otherwise(2).alias("place"),
+        F.lit(0).alias("nth"), none.alias("target"), "row")
+    targets = calls.where("call_id is not null").select(
+        "conv_id", F.col("call_id").alias("name"), "turn", F.lit(1).alias("place"), "nth", F.col("row").alias("target"), none.alias("row"))
+    order = Window.partitionBy("conv_id", "name").orderBy("turn", "place", "nth")
+    before = F.last("target", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    after = F.first("target", ignorenulls=True).over(order.rowsBetween(0, Window.unboundedFollowing))
+    found = uses.unionByName(targets).withColumn("used", F.coalesce(before, after)).where("row is not null").select("row", "used")
+    return calls.join(found, "row", "left").select("conv_id", "turn", F.col("row").alias("call_id"), F.col("used").alias("uses_call"))
+
+
 def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, parameters: DataFrame) -> DataFrame:
     """The chats as rows ``conv_id, turn, step, kind, call_id, problems, line``.
 
@@ -92,19 +119,31 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, para
     calls by depth, each followed by its result.
 
     Every message gives a line; a null text or role is written as null. Every
-    distinct call gives one line, and one more for its result. Of several
-    results for one call the smallest text is taken; a call without one has
+    distinct call gives one line, and one more for its result. Calls that
+    share an identifier have the problem "shared identifier" and get its
+    results in order: by turn if ``results`` has a column ``turn``, then by
+    text. Calls and results without one have the problem "no identifier";
+    rows without any content are none. Of several results for an identifier
+    with one call the smallest text is taken; a call without one has
     the problem "no result", a result without a call is the kind "orphan",
     and calls that build on themselves have the problem "circular" and stand
     at their own turn. Arguments that are not JSON are written as the string
     they are. A conversation may hold any share of the rows: none is gathered.
     """
-    keys = ["conv_id", "call_id"]
-    calls = calls.select("conv_id", "turn", "call_id", "uses_call", "tool", "arguments").where("call_id is not null")
-    single = calls.groupBy(*keys).agg(F.min(F.struct("turn", "tool", "arguments")).alias("call"))
-    single = single.select(*keys, "call.turn", "call.tool", "call.arguments")
-    answers = results.where("call_id is not null").groupBy(*keys).agg(
+    keys = ["conv_id", "call_id", "nth"]
+    calls = _number_calls(calls)
+    order = call_order(_references(calls)).select(F.col("call_id").alias("row"), "depth", "ready_turn")
+    timed = ["turn"] if "turn" in results.columns else []
+    results = results.select("conv_id", "call_id", "content", *timed)
+    results = results.distinct() if timed else results
+    single = calls.where("shared = 1").select("conv_id", "call_id", F.lit(True).alias("single"))
+    nth = F.row_number().over(Window.partitionBy("conv_id", "call_id").orderBy(*timed, "content"))
+    answers = results.where("call_id is not null").withColumn("nth", nth).join(single, ["conv_id", "call_id"], "left")
+    answers = answers.withColumn("nth", F.when(F.col("single"), 1).otherwise(F.col("nth"))).groupBy(*keys).agg(
         F.min("content").alias("content"), F.lit(True).alias("answered"))
+    unnamed = results.where("call_id is null and content is not null").select(
+        "conv_id", "call_id", F.lit(-1).alias("nth"), "content", F.lit(True).alias("answered"))
+    answers = answers.unionByName(unnamed)
     declared = parameters.where("tool is not null and parameter is not null").groupBy("tool", "parameter").agg(
         F.min("type").alias("type"), F.max("required").alias("required"))
     tools = declared.groupBy("tool").agg(
@@ -112,12 +151,14 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, para
         F.collect_list(F.when(F.col("required"), F.col("parameter"))).alias("required"))
 
     parsed = F.try_parse_json("arguments")
-    linked = single.join(answers, keys, "full").join(call_order(calls), keys, "left").join(tools, "tool", "left")
-    is_call = F.col("turn").isNotNull() | F.col("tool").isNotNull() | F.col("arguments").isNotNull()
+    linked = calls.join(answers, keys, "full").join(order, "row", "left").join(tools, "tool", "left")
+    is_call = F.col("row").isNotNull()
+    no_name = F.when(F.col("call_id").isNull(), F.array(F.lit("no identifier")))
     problems = F.concat(
         argument_problems(parsed, F.col("types"), F.col("required")),
         F.when(F.col("answered").isNull(), F.array(F.lit("no result"))).otherwise(F.array().cast("array<string>")),
-        F.when(F.col("depth").isNull(), F.array(F.lit("circular"))).otherwise(F.array().cast("array<string>")))
+        F.when(F.col("depth").isNull(), F.array(F.lit("circular"))).otherwise(F.array().cast("array<string>")),
+        F.coalesce(no_name, F.when(F.col("shared") > 1, F.array(F.lit("shared identifier"))), F.array().cast("array<string>")))
     arguments = F.coalesce(parsed, F.to_variant_object(F.array("arguments")))
     call_line = _canonical(arguments=F.when(parsed.isNotNull(), parsed).otherwise(F.try_variant_get(arguments, "$[0]", "variant")),
                            id=F.col("call_id"), name=F.col("tool"), role=F.lit("assistant"), type=F.lit("tool_call"))
@@ -129,7 +170,7 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, para
     events = F.when(is_call & F.col("answered").isNotNull(), F.array(
         row(at + 1, "call", problems, call_line), row(at + 2, "result", none, result_line))).when(
         is_call, F.array(row(at + 1, "call", problems, call_line))).otherwise(
-        F.array(row(F.lit(None), "orphan", none, result_line)))
+        F.array(row(F.lit(None), "orphan", no_name, result_line)))
     told = linked.select("conv_id", F.coalesce("ready_turn", "turn").alias("turn"), "call_id", F.explode(events).alias("event"))
     told = told.select("conv_id", "turn", "event.step", "event.kind", "call_id", "event.problems", "event.line")
     said = messages.select("conv_id", "turn", F.lit(0).cast("long").alias("step"), F.lit("message").alias("kind"),

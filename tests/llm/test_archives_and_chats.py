@@ -78,3 +78,20 @@ def test_long_chains_of_calls(spark):
     calls = spark.range(100).selectExpr("1L conv_id", "id turn", "cast(id as string) call_id", "cast(id - 1 as string) uses_call")
     order = {r["call_id"]: (r["depth"], r["ready_turn"]) for r in tool_calls.call_order(calls).collect()}
     assert order == {str(n): (n, n) for n in range(100)}
+
+
+def test_calls_with_shared_or_missing_identifiers_stay(spark):
+    # Chat turns made up for the test.
+    calls = [(1, 1, "c", None, "f", "{}"), (1, 3, "c", "c", "f", "{}"), (1, 5, "c", "c", "g", "{}"), (1, 5, None, "c", "f", "{}")]
+    calls = spark.createDataFrame(calls, "conv_id long, turn long, call_id string, uses_call string, tool string, arguments string")
+    results = spark.createDataFrame([(1, "c", "z", 1), (1, "c", "y", 3), (1, "c", "x", 5), (1, None, "w", 5)],
+                                    "conv_id long, call_id string, content string, turn long")
+    messages = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    parameters = spark.createDataFrame([("f", "q", "string", False), ("g", "q", "string", False)],
+                                       "tool string, parameter string, type string, required boolean")
+    rows = tool_calls.format_chats(messages, calls, results, parameters).collect()
+    told = sorted((r["turn"], r["step"], r["call_id"], r["problems"]) for r in rows if r["kind"] == "call")
+    shared = ["shared identifier"]
+    assert told == [(1, 1, "c", shared), (3, 3, "c", shared), (5, 5, "c", shared), (5, 7, None, ["no result", "no identifier"])]
+    assert sorted((r["turn"], json.loads(r["line"])["content"]) for r in rows if r["kind"] == "result") == [(1, "z"), (3, "y"), (5, "x")]
+    assert [(r["problems"], json.loads(r["line"])["content"]) for r in rows if r["kind"] == "orphan"] == [(["no identifier"], "w")]
