@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,3 +45,20 @@ def per_text(handle: Callable[[str], tuple], fields: list[tuple[str, pa.DataType
             arrays = batch.columns[1:] + [pa.array(v, t) for v, (_, t) in zip(made, fields, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, batch.schema.names[1:] + [name for name, _ in fields])
     return run
+
+
+def added_lines(parts: DataFrame) -> list[np.ndarray]:
+    """The arrays of ``parts (line int, total array)`` added up entry by entry for each line, in order of lines.
+
+    Lets tasks each hand on one large array, a line of it at a time: a line's
+    arrays are added as a stream, and only the sums come to the driver.
+    """
+    def add(line: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, kind = 0, None
+        for batch in batches:
+            arrays, kind = batch.column("total"), batch.schema
+            total = total + arrays.flatten().to_numpy().reshape(len(arrays), -1).sum(axis=0)
+        yield pa.RecordBatch.from_pydict({"line": [line[0].as_py()], "total": [total]}, schema=kind)
+
+    lines = parts.groupBy("line").applyInArrow(add, parts.schema).collect()
+    return [np.array(row["total"]) for row in sorted(lines, key=lambda row: row["line"])]

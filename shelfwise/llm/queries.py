@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import (
-    decontamination, html_blocks, mixing, numbering, quality_rules, rule_ensemble, sharding, simhash, token_counts, warc,
+    decontamination, html_blocks, mixing, numbering, quality_rules, rule_ensemble, secrets, sharding, simhash,
+    token_alignment, token_counts, warc, whitening,
 )
 from shelfwise.llm.common import word_count, written
 from shelfwise.sources.tables import load_table
@@ -83,3 +84,23 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Each document and each benchmark item that it holds or paraphrases."""
     return decontamination.find_leaks(load_table(spark, root, "documents"), load_table(spark, root, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding along the eight principal components of all, scaled to unit variance."""
+    return whitening.whiten(load_table(spark, root, "embeddings").select("vec_id", "embedding"), components=8)
+
+
+def document_token_links(spark: SparkSession, root: str) -> DataFrame:
+    """How each document's tokens under a byte-level and a sentence-piece vocabulary are linked."""
+    return token_alignment.align_tokens(load_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's secrets: how many of each known form, a digest of those, and the places of all."""
+    found = secrets.find_secrets(load_table(spark, root, "documents").select("doc_id", "text"))
+    of_kind = lambda kind: F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long")
+    places = lambda findings: F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+    known = F.filter("findings", lambda f: f["kind"] != "learned")
+    return found.select("doc_id", *[of_kind(kind).alias(f"n_{kind}") for kind in secrets.PATTERNS],
+                        F.sha2(places(known), 256).alias("base_sha256"), places(F.col("findings")).alias("spans"))
