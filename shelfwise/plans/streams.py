@@ -15,9 +15,10 @@ from shelfwise.plans.weblog import EVENT_TIME_SQL
 from shelfwise.schemas import NEW_REVIEWS, REQUEST_LOG
 from shelfwise.sources.tables import load_table, stream_table
 from shelfwise.storage import new_run_dir, publish
+from shelfwise.streaming import live_counts
 from shelfwise.streaming import request_log as rl
 from shelfwise.streaming import submissions as sub
-from shelfwise.streaming.common import latest_snapshot, run_available
+from shelfwise.streaming.common import run_available
 
 
 def _log_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -87,11 +88,9 @@ def review_submission_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def live_review_counts_in(spark: SparkSession, root: str, work: str) -> DataFrame:
-    run_available(sub.start_submission_log(
-        _submission_stream(spark, root), f"{work}/changes", f"{work}/quarantine",
-        f"{work}/checkpoint", counts_dir=f"{work}/counts",
-    ))
-    return latest_snapshot(spark, f"{work}/counts")
+    store = live_counts.book_counts(spark, f"{work}/counts")
+    run_available(live_counts.start_live_counts(_submission_stream(spark, root), store, f"{work}/checkpoint"))
+    return live_counts.live_counts(store)
 
 
 def live_review_counts_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Stream sources, snapshot sinks and run helpers shared by the streaming jobs."""
+"""Stream sources, batch sinks and run helpers shared by the streaming jobs."""
 
 from __future__ import annotations
 
@@ -53,26 +53,6 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def snapshot_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function storing each complete result as a new snapshot.
-
-    The snapshot goes to its own folder ``snapshot=<batch id>`` (an empty
-    result still writes a part file carrying the schema); only then is the
-    batch id appended to ``_commits``. A replayed batch rewrites its folder.
-    """
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{path}/snapshot={batch_id}")
-        commit = df.sparkSession.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"))
-        commit.write.mode("append").parquet(f"{path}/_commits")
-    return write
-
-
-def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The newest committed snapshot written by :func:`snapshot_writer`."""
-    newest = spark.read.parquet(f"{path}/_commits").agg(F.max("batch_id")).first()[0]
-    return spark.read.parquet(f"{path}/snapshot={newest}")
-
-
 def all_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Every row appended by :func:`write_batch_partition` (empty if nothing was written)."""
     try:

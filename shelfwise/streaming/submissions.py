@@ -16,35 +16,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.operators import catalog
 from shelfwise.schemas import NEW_REVIEWS
-from shelfwise.streaming.common import all_batches, snapshot_writer, write_batch_partition
+from shelfwise.streaming.common import all_batches, write_batch_partition
 
 
-def _apply_batch(changes_dir: str, quarantine_dir: str, counts_dir: str | None):
+def _apply_batch(changes_dir: str, quarantine_dir: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
         checked = batch.withColumn("reason", catalog.review_submission_reason(batch))
         checked.persist()
         write_batch_partition(checked.where(F.col("reason").isNull()).drop("reason"), changes_dir, batch_id)
         write_batch_partition(checked.where(F.col("reason").isNotNull()), quarantine_dir, batch_id)
         checked.unpersist()
-        if counts_dir:
-            # Recount from the whole change log: an edit can move a review to
-            # another book, so counts of earlier batches may change.
-            counts = live_review_counts(submitted_changes(batch.sparkSession, changes_dir))
-            snapshot_writer(counts_dir)(counts, batch_id)
     return apply
 
 
-def start_submission_log(
-    stream: DataFrame, changes_dir: str, quarantine_dir: str, checkpoint_dir: str,
-    counts_dir: str | None = None, available_now: bool = True,
-) -> StreamingQuery:
-    """Append each batch's valid submissions to the change log, invalid ones to quarantine.
-
-    With ``counts_dir``, also store the per-book counts after every batch as a
-    numbered snapshot.
-    """
+def start_submission_log(stream: DataFrame, changes_dir: str, quarantine_dir: str, checkpoint_dir: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """Append each batch's valid submissions to the change log, invalid ones to quarantine."""
     writer = (
-        stream.writeStream.foreachBatch(_apply_batch(changes_dir, quarantine_dir, counts_dir))
+        stream.writeStream.foreachBatch(_apply_batch(changes_dir, quarantine_dir))
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -59,10 +48,3 @@ def current_store(reviews: DataFrame, changes: DataFrame) -> DataFrame:
     """The review store: base reviews with the change log upserted."""
     return catalog.merge_review_submissions(reviews, changes)
 
-
-def live_review_counts(changes: DataFrame) -> DataFrame:
-    """Per asin of a current version: reviews and their mean rating."""
-    current = catalog.latest_review_submissions(changes)
-    return current.groupBy("asin").agg(
-        F.count(F.lit(1)).alias("reviews"), F.avg("overall").alias("avg_rating")
-    )
