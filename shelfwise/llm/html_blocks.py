@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,7 +33,7 @@ ser si sin sobre son su sus también una uno y ya
 """.split())
 
 #: Elements whose text is never shown as prose.
-DROPPED = frozenset("script style noscript template head title svg math iframe object select button textarea canvas "
+DROPPED = frozenset("script style noscript template head title svg annotation iframe object select button textarea canvas "
                     "audio video datalist".split())
 #: Elements that hold site furniture wherever they stand.
 FURNITURE = frozenset("nav footer aside form dialog menu".split())
@@ -46,12 +47,21 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 #: Elements that end when another of the same kind starts, up to the container given.
 SIBLINGS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "td": {"tr", "table"}, "th": {"tr", "table"},
             "tr": {"table"}}
-#: Parts of class names, ids and roles that mark site furniture.
-NAMED_FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|breadcrumbs?|comments?|commentlist|disqus|"
-    r"repl(?:y|ies)|cookies?|consent|gdpr|notices?|alert|popup|modal|footer|masthead|site-header|page-header|topbar|"
-    r"menu|nav|navbar|navigation|sidebar|complementary|contentinfo|related|recommended|share|sharing|social|subscribe|"
-    r"newsletter|signup|login|search|toolbar|widgets?|copyright|disclaimer)(?:$|[\s_-])", re.IGNORECASE)
+#: Words in class names, ids and roles that mark site furniture.
+FURNITURE_WORDS = (
+    r"ads?|advert\w*|adsense|adsbygoogle|sponsor\w*|promo\w*|banner|breadcrumbs?|comments?|commentlist|disqus|repl(?:y|ies)|"
+    r"cookies?|consent|gdpr|notices?|alert|popup|modal|footer|masthead|site-header|page-header|topbar|menu|nav|navbar|"
+    r"navigation|sidebar|complementary|contentinfo|related|recommended|share|sharing|social|subscribe|newsletter|signup|"
+    r"login|search|toolbar|widgets?|copyright|disclaimer")
+NAMED_FURNITURE = re.compile(rf"(?:^|[\s_-])(?:{FURNITURE_WORDS})(?:$|[\s_-])", re.IGNORECASE)
+#: Whole names of furniture inside an article: there, "related-posts" is furniture, but "related-work" is a chapter.
+WHOLE_FURNITURE = re.compile(
+    r"(?:(?:article|body|bottom|content|entry|in|inline|post|right|left|top)[_-])*"
+    rf"(?:{FURNITURE_WORDS})(?:[_-](?:{FURNITURE_WORDS}|area|articles|bar|block|body|box|buttons?|container|content|form|icons?|items?|"
+    r"links?|list|posts|reading|section|slot|stories|topics|unit|wrap(?:per)?|\d+))*", re.IGNORECASE)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Neighbouring blocks made of links that are a menu, where an article may hold single ones.
+MENU = 3
 #: Parts of names that mark other texts than the article, which may be articles themselves.
 OTHER_TEXTS = re.compile(r"comment|disqus|repl(?:y|ies)|related|recommended|sponsor|promo", re.IGNORECASE)
 #: Class names and ids that mark the article itself where no element does.
@@ -64,8 +74,15 @@ STOP_SHARE = 0.3
 LINK_SHARE = 0.5
 
 
+def _names_furniture(tag: str, names: str, inside: bool) -> bool:
+    """Whether ``names`` mark an element as site furniture; ``inside`` an article, only whole names of containers do."""
+    if not inside:
+        return bool(NAMED_FURNITURE.search(names))
+    return tag not in HEADINGS | {"span", "label"} and any(map(WHOLE_FURNITURE.fullmatch, names.split()))
+
+
 class _Blocks(HTMLParser):
-    """Splits a page into blocks: text, characters in links, the article that holds it, and its marks.
+    """Splits a page into blocks: text, characters in links, the article that holds it, its marks, and if it is a heading.
 
     A mark is an element that its name makes site furniture. Page wrappers
     have such names too ("has-sidebar"), so marks are judged when the whole
@@ -74,7 +91,7 @@ class _Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, int, tuple[int, ...]]] = []
+        self.blocks: list[tuple[str, int, int, tuple[int, ...], bool]] = []
         self.open: list[tuple[str, bool, int, tuple[int, ...]]] = []  # element, furniture, article, marks
         self.around: list[tuple[int, ...]] = [()]  # the marks around each article
         self.wrappers: set[int] = set()  # marks around a main element
@@ -87,8 +104,8 @@ class _Blocks(HTMLParser):
     def _end_block(self):
         text = " ".join("".join(self.parts).split())
         if text:
-            _, _, article, marks = self._within()
-            self.blocks.append((text, self.link_chars, article, marks))
+            tag, _, article, marks = self._within()
+            self.blocks.append((text, self.link_chars, article, marks, tag in HEADINGS))
         self.parts, self.link_chars = [], 0
 
     def _within(self) -> tuple[str, bool, int, tuple[int, ...]]:
@@ -97,7 +114,7 @@ class _Blocks(HTMLParser):
     def wrapping(self) -> set[int]:
         """Marks that hold the article: a main element, or the article with the most text outside links."""
         sizes = Counter()
-        for text, links, article, marks in self.blocks:
+        for text, links, article, marks, _ in self.blocks:
             if not self.others.intersection(marks) and (article or not marks):
                 sizes[article] += len(text) - links
         return self.wrappers.union(self.around[max(sizes, key=sizes.get, default=0)])
@@ -134,7 +151,7 @@ class _Blocks(HTMLParser):
         if tag in ("article", "main") or NAMED_ARTICLE.search(names):
             self.around.append(marks)
             article = len(self.around) - 1
-        if (tag == "form" or tag not in ("body", "html", "article", "main") and NAMED_FURNITURE.search(names)
+        if (tag == "form" or tag not in ("body", "html", "article", "main") and _names_furniture(tag, names, bool(article))
                 or tag == "article" and "comment" in names.lower()):
             if tag in BLOCKS:
                 self.marks += 1
@@ -183,10 +200,9 @@ def main_text(html: str) -> str:
     Character references are decoded, white space inside a block becomes one
     space, and a tag cut off by the page's end is dropped. An element named
     like site furniture is left out unless it holds the article or the whole
-    page. If mark-up names an article, only its blocks are considered.
-    Blocks that stay open are text there, and on pages where no block is
-    clearly text. Elsewhere they take the label of the nearest decided block,
-    text winning ties.
+    page. If mark-up names an article, all its blocks are text, but for runs
+    of links, which are menus. On other pages open blocks take the label of the
+    nearest decided block, text winning ties, or are text if no block clearly is.
     """
     page = _Blocks()
     unfinished = re.compile("<[a-zA-Z/!]").search(html, html.rfind(">") + 1)
@@ -194,14 +210,19 @@ def main_text(html: str) -> str:
     page.close()
     page._end_block()
     wrapping = page.wrapping()
-    blocks = [(text, _first_label(text, links), article, len(set(marks) - wrapping)) for text, links, article, marks in page.blocks]
+    blocks = [(text, _first_label(text, links), article, len(set(marks) - wrapping), heading)
+              for text, links, article, marks, heading in page.blocks]
     # Marks around everything are no furniture either.
-    least = min((marks for _, label, _, marks in blocks if label is not False), default=0)
+    least = min((marks for _, label, _, marks, _ in blocks if label is not False), default=0)
     blocks = [b for b in blocks if b[3] <= least]
-    blocks = [b for b in blocks if b[2]] or blocks
-    first = [label for _, label, _, _ in blocks]
-    if any(b[2] for b in blocks) or True not in first:
-        return "\n".join(text for text, label, _, _ in blocks if label is not False)
+    article = [b for b in blocks if b[2]]
+    if article:
+        runs = groupby(article, key=lambda b: b[1] is False and not b[4])
+        runs = [(links, [text for text, *_ in run]) for links, run in runs]
+        return "\n".join(text for links, run in runs if not links or len(run) < MENU for text in run)
+    first = [label for _, label, *_ in blocks]
+    if True not in first:
+        return "\n".join(text for text, label, *_ in blocks if label is not False)
     before, after = _nearest(first), _nearest(first[::-1])[::-1]
     kept = []
     for (text, *_), label, (gap, left), (space, right) in zip(blocks, first, before, after, strict=True):

@@ -14,6 +14,7 @@ from time import perf_counter
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from shelfwise.llm.common import per_text
 from shelfwise.llm.text_facts import TextFacts
@@ -70,6 +71,16 @@ def judge(docs: DataFrame, text_col: str = "text", rules: dict[str, Rule] = RULE
 
 
 def keep_good(docs: DataFrame, text_col: str = "text", rules: dict[str, Rule] = RULES) -> DataFrame:
-    """The rows of ``docs`` that no rule rejects, unchanged."""
-    whole = docs.select(F.col(text_col).alias("_text"), F.struct("*").alias("_row"))
-    return judge(whole, "_text", rules).where("kept").select("_row.*")
+    """The rows of ``docs`` that no rule rejects, unchanged.
+
+    Only texts go to Python, and only verdicts come back. A null text has too
+    few words; repeated rows stay or go together, and an empty table stays empty.
+    """
+    order = [rules[name] for name in cascade_order(docs, text_col, rules)]
+
+    @arrow_udf("boolean")
+    def good(texts: pa.Array) -> pa.Array:
+        facts = (TextFacts(text.as_py() or "") for text in texts)
+        return pa.array([not any(rule(known) for rule in order) for known in facts], pa.bool_())
+
+    return docs.where(good(F.col(text_col)))

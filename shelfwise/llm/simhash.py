@@ -182,9 +182,11 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """``docs`` with one row of each group of near-duplicates: that with the smallest id, a missing id counting as smallest.
 
     Rows are numbered first, so exactly one stays even where ids repeat or are missing.
+    Null and blank texts are near-duplicates of each other; an empty table stays empty.
     """
-    numbered = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
-    keyed = numbered.select(F.struct(F.col(id_col).alias("id"), "_row").alias("key"), F.col(text_col).alias("text"))
+    numbered = written(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-rows")
+    keyed = numbered.select(F.struct(F.col("doc").getField(id_col).alias("id"), "row").alias("key"),
+                            F.col("doc").getField(text_col).alias("text"))
     groups = near_duplicates(keyed, "key", "text", width, radius)
-    kept = groups.where(F.col("key") == F.col("component_id")).select("key._row")
-    return numbered.join(kept, "_row", "left_semi").select(*docs.columns)
+    kept = groups.where(F.col("key") == F.col("component_id")).select("key.row")
+    return numbered.join(kept, "row", "left_semi").select("doc.*")

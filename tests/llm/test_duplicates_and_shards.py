@@ -140,7 +140,11 @@ def test_mix_meets_its_targets(spark):
         assert row["target"] == pytest.approx(wanted[row["source"]])
         taken[row["source"]] = taken.get(row["source"], 0) + row["copies"] * row["size"]
     for source, target in wanted.items():
-        assert abs(taken[source] - target) <= 300, source
+        # Half of the smallest document that the source has left.
+        assert abs(target - taken[source]) <= (50 if source == "hot" else 2), source
+    rates = {(r["source"], r["size"]): r["rate"] for r in mixed}
+    tilt = lambda source, size: np.log(rates[source, size] / (2 - rates[source, size])) / size
+    assert all(tilt(s, 40) == pytest.approx(tilt(s, 300)) for s in ("a", "b", None) if 0 < rates[s, 300] < 2)
     again = mixing.mix_sources(docs.repartition(7)).collect()
     assert {r["doc_id"]: r["copies"] for r in again} == {r["doc_id"]: r["copies"] for r in mixed}
     assert mixing.mix_sources(docs.limit(0)).count() == 0
