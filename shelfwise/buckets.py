@@ -63,7 +63,8 @@ class BucketStore:
             key, schema = self.tables[name]
             rebuilt = table.select(*schema.fieldNames()).withColumn("bucket", self.bucket(F.col(key)))
             # Rebalancing gives a bucket one file, and one that holds a very frequent key several.
-            rebuilt.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{folder}/{name}")
+            # Sorted, a search for a few keys skips most of a file.
+            rebuilt.hint("rebalance", "bucket").sortWithinPartitions("bucket", key).write.partitionBy("bucket").parquet(f"{folder}/{name}")
             written = self.spark.read.schema(rebuilt.schema).parquet(f"{folder}/{name}")
             filled = {row[0] for row in written.select("bucket").distinct().collect()}
             for bucket in range(self.buckets) if touched is None else touched:

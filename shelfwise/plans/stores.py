@@ -1,4 +1,4 @@
-"""The review store kept in buckets: submissions applied in batches, and tf-idf from counts that follow them."""
+"""Stores kept in buckets: reviews with their term counts, updated batch by batch, and search indexes."""
 
 from __future__ import annotations
 
@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.buckets import BucketStore
-from shelfwise.operators import increments, text
-from shelfwise.plans.analytics import TOKENS_SQL
-from shelfwise.plans.catalog import MERGED_STORE_SQL
+from shelfwise.operators import increments, search_index, text
+from shelfwise.plans.analytics import TOKENS_SQL, shared_term_counts
+from shelfwise.plans.catalog import MERGED_STORE_SQL, SEARCH_BOOKS_BY_TITLE_SQL
 from shelfwise.schemas import REVIEWS
 from shelfwise.sources.tables import load_table
 from shelfwise.storage import new_run_dir
@@ -47,3 +47,20 @@ UPDATE_BOOK_TFIDF_SQL = (
     "WITH " + MERGED_STORE_SQL + "," + TOKENS_SQL.replace("FROM reviews WHERE", "FROM merged WHERE")
     + "\nSELECT asin, word, doc_length, tf, idf, tf * idf AS tfidf FROM scores"
 )
+
+
+def search_indexed_titles(spark: SparkSession, root: str, query: str = "lun") -> DataFrame:
+    """Catalogue documents whose title holds ``query``, found through an index of three-character runs."""
+    index = search_index.title_index(spark, new_run_dir(spark, "title-index"))
+    search_index.index_titles(index, "catalogue", load_table(spark, root, "books"))
+    return search_index.search_titles(index, query)
+
+
+SEARCH_INDEXED_TITLES_SQL = SEARCH_BOOKS_BY_TITLE_SQL
+
+
+def search_indexed_reviews(spark: SparkSession, root: str, query: str = "zenul annear", k: int = 10) -> DataFrame:
+    """The ``k`` books whose reviews fit ``query`` best, found through an index of review words."""
+    index = search_index.review_index(spark, new_run_dir(spark, "review-index"))
+    search_index.index_review_words(index, "reviews", shared_term_counts(spark, root))
+    return search_index.search_reviews(index, query, k)
