@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.buckets import BucketStore
-from shelfwise.operators import increments, search_index, text
+from shelfwise.operators import increments, pages, search_index, text
 from shelfwise.plans.analytics import TOKENS_SQL, shared_term_counts
 from shelfwise.plans.catalog import MERGED_STORE_SQL, SEARCH_BOOKS_BY_TITLE_SQL
 from shelfwise.schemas import REVIEWS
@@ -64,3 +64,19 @@ def search_indexed_reviews(spark: SparkSession, root: str, query: str = "zenul a
     index = search_index.review_index(spark, new_run_dir(spark, "review-index"))
     search_index.index_review_words(index, "reviews", shared_term_counts(spark, root))
     return search_index.search_reviews(index, query, k)
+
+
+def refreshed_page_details(spark: SparkSession, path: str, root: str) -> BucketStore:
+    """The details at ``path`` after the stored pages were read month by month, as they were fetched."""
+    store = pages.page_details(spark, path)
+    fetched = load_table(spark, root, "book_pages")
+    month = F.date_trunc("month", "fetched_at")
+    for (first,) in sorted(fetched.select(month).distinct().collect(), key=str):
+        pages.refresh_details(store, f"month {first}", fetched.where(month.eqNullSafe(F.lit(first))))
+    return store
+
+
+def refresh_page_details(spark: SparkSession, root: str) -> DataFrame:
+    """Title and author of every stored product page, each month's pages parsed only where they are new or changed."""
+    store = refreshed_page_details(spark, new_run_dir(spark, "page-details"), root)
+    return store.read("details").drop("digest")

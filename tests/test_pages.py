@@ -1,12 +1,13 @@
 """Details extracted from stored pages."""
 
+import datetime as dt
 import re
 
 from pyspark.sql import functions as F
 
 from shelfwise.functions.html import decode_entities
-from shelfwise.operators.pages import extract_details
-from shelfwise.plans import catalog
+from shelfwise.operators.pages import extract_details, page_details, refresh_details
+from shelfwise.plans import catalog, stores
 
 _ENTITY = re.compile(r"&(amp|lt|gt|quot|#39|#[0-9]+|#[xX][0-9a-fA-F]+);")
 _NAMED = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "#39": "'"}
@@ -64,3 +65,26 @@ def test_sample_pages_match_plain_python(spark, sf001):
     pages = spark.read.parquet(f"{sf001}/book_pages.parquet").collect()
     got = {r.page_id: (r.title, r.author) for r in catalog.extract_details_from_pages(spark, sf001).collect()}
     assert got == {p.page_id: _plain_python(p.html) for p in pages}
+
+
+def test_refreshed_details_equal_a_full_extraction(spark, sf001):
+    full = catalog.extract_details_from_pages(spark, sf001)
+    assert sorted(map(str, stores.refresh_page_details(spark, sf001).collect())) == sorted(map(str, full.collect()))
+
+
+def test_only_changed_pages_are_parsed_again(spark, tmp_dir):
+    # Pages made up for the test.
+    def crawl(*rows):
+        return spark.createDataFrame([(n, a, dt.datetime(2021, 3, day), html) for n, a, day, html in rows],
+                                     "page_id long, asin string, fetched_at timestamp, html string")
+
+    store = page_details(spark, tmp_dir)
+    title = "<title>{}</title>".format
+    refresh_details(store, "one", crawl((1, "a", 1, title("A")), (2, "b", 1, title("B")), (3, None, 1, None)))
+    # The second batch brings page 1 unchanged, page 2 in two newer versions and a new page.
+    second = crawl((1, "a", 2, title("A")), (2, "b", 2, title("C")), (2, "b", 3, title("D")), (4, "d", 2, title("E")))
+    refresh_details(store, "two", second)
+    refresh_details(store, "three", second)
+    assert {r["page_id"]: r["title"] for r in store.read("details").collect()} == {1: "A", 2: "D", 3: None, 4: "E"}
+    written = {r["batch"]: r["count"] for r in store._commits().where("bucket is not null").groupBy("batch").count().collect()}
+    assert written == {"one": written["one"], "two": len({r[0] for r in second.where("page_id > 1").select(store.bucket(F.col("page_id"))).collect()})}
