@@ -176,8 +176,8 @@ def review_text_search(spark: SparkSession, root: str, query: str = "zenul annea
     """Books ranked by the summed tf-idf of the query's words in their reviews.
 
     The query is tokenized like the reviews; duplicate and empty tokens are
-    dropped and words compare exactly. Only the query's words are kept before
-    the tf-idf join, and the idf side is filtered to them too.
+    dropped and words compare exactly. All reviews are counted for each query;
+    for many searches keep an index (``stores.search_indexed_reviews``).
     """
     query_words = (
         spark.range(1)
