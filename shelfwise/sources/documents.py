@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
 from shelfwise.schemas import BOOKS, STRING_LIST
+from shelfwise.sources.records import ARRAY_OBJECTS, read_records
 
 
 def export_documents(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -24,12 +25,19 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType | None =
 
 
 def read_json_array(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """One row per element of files that each hold one top-level JSON array.
+    """One row per element of files that each hold one top-level JSON array of objects.
 
-    The array may span lines. Such a file cannot be split, so each is read by
-    one task; scale comes from having many files.
+    The array may span lines or stand on one; large files are shared between
+    tasks. Fields missing from an object are null. Raises if anything but
+    objects stands before an object. If a file breaks off within its last
+    object, that row holds what could be read of it, or only nulls.
     """
-    return spark.read.schema(schema).option("multiLine", "true").json(path)
+    objects = read_records(spark, path, ARRAY_OBJECTS).select(
+        F.regexp_replace("record", r"^[\s,\[\]\x{FEFF}]+", "").alias("object")).where("object <> ''")
+    parsed = F.from_json(F.concat("object", F.lit("}")), schema)
+    whole = F.col("object").startswith("{")
+    shown = F.concat(F.lit("not an object of a JSON array: "), F.substring("object", 1, 80))
+    return objects.select(F.when(whole, parsed).otherwise(F.raise_error(shown)).alias("row")).select("row.*")
 
 
 def read_relaxed_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
