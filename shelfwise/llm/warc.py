@@ -5,9 +5,12 @@ than a segment goes on in continuation records, which name the first record,
 carry a number, and end with the total length. Pages with equal content are
 stored once; the others are short revisit records that refer to it.
 
-Spark's text source writes and splits the files: it cuts at the line that
-begins every record, so large archives are read in parallel and no task holds
-a whole file. Chunks are placed so that this line never occurs in a payload.
+Spark's text source writes the files and reads them back in pieces, cut at the
+mark that begins every record of versions 1.0 and 1.1, so no task holds a whole
+file. Archives written elsewhere may have the mark within a record: such a
+record is put together again by its stated length. Here, chunks are placed so
+that the mark never occurs in a payload. Compressed archives are one task a
+file, as gzip cannot be split; others are shared between tasks.
 """
 
 from __future__ import annotations
@@ -17,14 +20,15 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.common import written
 
-VERSION = b"WARC/1.1"
+#: What every record begins with, and the version written here.
+MARK = b"WARC/1."
+VERSION = MARK + b"1"
 BREAK = b"\r\n"
-START = (VERSION + BREAK).decode()
 #: Largest chunk of the transfer framing, and largest part of a response in one record.
 CHUNK_BYTES = 1 << 14
 SEGMENT_BYTES = 1 << 16
@@ -38,14 +42,14 @@ def digest(payload: bytes) -> str:
 
 
 def to_chunks(payload: bytes, largest: int = CHUNK_BYTES) -> bytes:
-    """``payload`` in chunked transfer framing, with no chunk holding the line that begins a record."""
+    """``payload`` in chunked transfer framing, with no chunk holding the mark that begins a record."""
     framed, at = [], 0
     while at < len(payload):
         end = min(at + largest, len(payload))
-        # A version line that starts in this chunk is cut in two.
-        line = payload.find(VERSION, at, end + len(VERSION) - 1)
-        if line >= 0:
-            end = line + 4
+        # A mark that starts in this chunk is cut in two.
+        mark = payload.find(MARK, at, end + len(MARK) - 1)
+        if mark >= 0:
+            end = mark + 4
         framed.append(b"%x\r\n%b\r\n" % (end - at, payload[at:end]))
         at = end
     return b"".join(framed) + b"0\r\n\r\n"
@@ -152,28 +156,92 @@ def write_archive(pages: DataFrame, path: str, key: str = "page_id", url: str =
         "lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
 
 
-def _header(head: Column, name: str) -> Column:
-    return F.nullif(F.regexp_extract(head, rf"(?im)^{name}:[ \t]*<?([^\r\n>]*)", 1), F.lit(""))
+RECORD = ("type string, record_id string, refers_to string, origin_id string, segment int, total_length long, "
+          "payload_digest string, block binary")
+_HEADERS = (b"warc-type", b"warc-record-id", b"warc-refers-to", b"warc-segment-origin-id", b"warc-segment-number",
+            b"warc-segment-total-length", b"warc-payload-digest")
+_KINDS = (pa.string(), pa.string(), pa.string(), pa.string(), pa.int32(), pa.int64(), pa.string(), pa.binary())
+
+
+def _fields(head: bytes) -> dict[bytes, bytes]:
+    """The header lines after the first of ``head``, by name in lower case."""
+    lines = (line.partition(b":") for line in head.split(BREAK)[1:])
+    return {name.strip().lower(): value.strip() for name, _, value in lines}
+
+
+def cut_record(piece: bytes) -> tuple | None:
+    """The values of RECORD for the record that ``piece`` begins with, or None if the piece ends before the record."""
+    head, blank, _ = piece.partition(BREAK + BREAK)
+    if not blank:
+        return None
+    fields, at = _fields(head), len(head) + 4
+    end = at + int(fields[b"content-length"])
+    if end > len(piece):
+        return None
+    values = [fields.get(name, b"").decode("utf-8", "replace").strip("<>") or None for name in _HEADERS]
+    return *values[:4], *(value and int(value) for value in values[4:6]), values[6], piece[at:end]
+
+
+def _whole_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Records from pieces ``(file, start, piece)`` in their order, each as long as its header says."""
+    split, open_pieces, size, needed, made, made_size = None, [], 0, 0, [], 0
+
+    def handed_on() -> pa.RecordBatch:
+        columns = list(zip(*made, strict=True)) or [[] for _ in _KINDS]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _KINDS, strict=True)],
+                                          [field.split()[0] for field in RECORD.split(", ")])
+
+    def check_closed() -> None:
+        if open_pieces:
+            raise ValueError(f"record cut short in {split[0]}: {open_pieces[0][:200]!r}")
+
+    for batch in batches:
+        for row in zip(*batch.columns, strict=True):
+            file, start, piece = (value.as_py() for value in row)
+            if (file, start) != split:
+                check_closed()
+                split = file, start
+                if start == 0:
+                    if piece.strip():
+                        raise ValueError(f"{file} does not begin with a record")
+                    continue
+            open_pieces.append(MARK + piece)
+            size += len(MARK) + len(piece)
+            # A long record that holds many marks is joined only when it can be whole.
+            if size < needed:
+                continue
+            joined = b"".join(open_pieces)
+            record = cut_record(joined)
+            if record is None:
+                open_pieces, needed = [joined], _needed(joined)
+                continue
+            made.append(record)
+            made_size += len(joined)
+            open_pieces, size, needed = [], 0, 0
+            if made_size > BATCH_BYTES:
+                yield handed_on()
+                made, made_size = [], 0
+    check_closed()
+    yield handed_on()
+
+
+def _needed(piece: bytes) -> int:
+    """How long the record that begins with ``piece`` is, or 0 if its header is not whole yet."""
+    head, blank, _ = piece.partition(BREAK + BREAK)
+    return len(head) + 4 + int(_fields(head)[b"content-length"]) if blank else 0
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of the archives in ``path``: headers of interest and the ``block`` as bytes.
 
-    Raises if a record is shorter than its stated length.
+    Raises if a record is shorter than its stated length. In an archive that is
+    not compressed, this can also mean that a split of the file falls within a
+    record that holds the mark; compressed, such an archive can be read.
     """
-    lines = spark.read.option("lineSep", START).text(path).where(F.length("value") > 0)
-    head = F.substring_index("value", "\r\n\r\n", 1)
-    length = _header(head, "Content-Length").cast("int")
-    block = F.substring(F.col("value").cast("binary"), F.octet_length(head) + 5, length)
-    records = lines.select(
-        _header(head, "WARC-Type").alias("type"), _header(head, "WARC-Record-ID").alias("record_id"),
-        _header(head, "WARC-Refers-To").alias("refers_to"), _header(head, "WARC-Segment-Origin-ID").alias("origin_id"),
-        _header(head, "WARC-Segment-Number").cast("int").alias("segment"),
-        _header(head, "WARC-Segment-Total-Length").cast("long").alias("total_length"),
-        _header(head, "WARC-Payload-Digest").alias("payload_digest"), length.alias("length"), block.alias("block"))
-    whole = F.coalesce(F.octet_length("block") == F.col("length"), F.lit(False))
-    return records.withColumn("block", F.when(whole, F.col("block")).otherwise(
-        F.raise_error(F.concat(F.lit("record cut short: "), F.coalesce("record_id", F.lit("unnamed"))))))
+    pieces = spark.read.option("lineSep", MARK.decode()).text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.col("value").cast("binary").alias("piece"))
+    return pieces.mapInArrow(_whole_records, RECORD)
 
 
 def join_segments(records: DataFrame) -> DataFrame:
@@ -199,10 +267,10 @@ def join_segments(records: DataFrame) -> DataFrame:
 
 def _payload(block: bytes, kind: str) -> tuple[int, str | None, bytes | None]:
     head, _, body = block.partition(b"\r\n\r\n")
-    fields = dict(line.lower().split(b": ", 1) for line in head.split(BREAK)[1:] if b": " in line)
+    fields = _fields(head)
     if kind == "revisit":
         return int(fields.get(b"content-length", b"0")), None, None
-    payload = from_chunks(body) if fields.get(b"transfer-encoding") == b"chunked" else body
+    payload = from_chunks(body) if fields.get(b"transfer-encoding", b"").lower() == b"chunked" else body
     return len(payload), digest(payload), payload
 
 

@@ -1,6 +1,8 @@
 """Exact round trips of web archives, and tool calls of chats made up for the test."""
 
+import gzip
 import json
+import os
 
 import pytest
 
@@ -47,6 +49,28 @@ def test_archive_round_trip(spark, tmp_dir):
     assert warc.read_archive(spark, f"{tmp_dir}/none").count() == 0
 
 
+@pytest.mark.parametrize("packed", [True, False])
+def test_archives_written_elsewhere(spark, tmp_dir, packed):
+    # Made-up records of version 1.0, one of which holds a whole record, as a page about archives may.
+    def record(kind, name, body):
+        block = b"HTTP/1.1 200 OK\r\nServer:x\r\n\r\n" + body if kind == "response" else body
+        return b"WARC/1.0\r\nWARC-Type: %b\r\nWARC-Target-URI: http://a/WARC/1.0\r\nWARC-Record-ID: <urn:%b>\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (
+            kind.encode(), name.encode(), len(block), block)
+
+    bodies = {"urn:a": b"first", "urn:b": b"see " + record("response", "inner", b"x" * 50) * 3 + b"WARC/1.1\r\n", "urn:c": b"", "urn:d": b"\xff\r\n\r\n"}
+    records = [record("warcinfo", "info", b"format: WARC File Format 1.0\r\n")] + [record("response", n[4:], body) for n, body in bodies.items()]
+    os.makedirs(f"{tmp_dir}/archives")
+    for name in ("one", "two"):
+        with open(f"{tmp_dir}/archives/{name}.warc" + ".gz" * packed, "wb") as file:
+            file.write(b"".join(gzip.compress(r) if packed else r for r in records))
+    read = warc.read_archive(spark, f"{tmp_dir}/archives").collect()
+    assert sorted((r["record_id"], bytes(r["payload"])) for r in read) == sorted([*bodies.items()] * 2)
+    with open(f"{tmp_dir}/short.warc", "wb") as file:
+        file.write(records[1] + records[2][:-40])
+    with pytest.raises(Exception, match="record cut short"):
+        warc.read_archive(spark, f"{tmp_dir}/short.warc").collect()
+
+
 def test_chats(spark):
     messages = spark.createDataFrame([(1, 0, "user", "hi"), (1, 1, "assistant", None), (2, None, None, "")],
                                      "conv_id long, turn long, role string, text string")
