@@ -16,9 +16,13 @@ dimension count however many reviews it has.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans, LDA
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import ChiSqSelector, CountVectorizer, RegexTokenizer, Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import SparseVector, VectorUDT
@@ -27,6 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import WHITESPACE_RUN
+from shelfwise.storage import new_run_dir, stored
 
 
 # ---------------------------------------------------------------- sparse vectors
@@ -295,34 +300,78 @@ def topic_vocabulary(counts: DataFrame, size: int = 4000, max_share: float = 0.5
     return top.select("word", (F.row_number().over(Window.orderBy(F.desc("df"), F.asc("word"))) - 1).alias("i"))
 
 
+def _book_mixture(likely: np.ndarray, times: np.ndarray, prior: float, rounds: int = 10) -> tuple[np.ndarray, np.ndarray]:
+    """The topic mixture that explains a book's words best, and how often each topic used each word.
+
+    ``likely`` has a word's probability in each topic a row, ``times`` how often the book has the word.
+    """
+    mixture = np.full(likely.shape[1], 1 / likely.shape[1])
+    for _ in range(rounds):
+        mixture = mixture * (times / (likely @ mixture) @ likely) + prior
+        mixture /= mixture.sum()
+    return mixture, likely * mixture * (times / (likely @ mixture))[:, None]
+
+
+def _mixtures(batches: Iterator[pa.RecordBatch], likely: np.ndarray, prior: float) -> Iterator[tuple]:
+    """``(asin, words, mixture, uses)`` of each book in batches of ``(asin, words, times)``."""
+    for batch in batches:
+        for asin, words, times in zip(*batch.columns, strict=True):
+            words = words.values.to_numpy()
+            yield asin.as_py(), words, *_book_mixture(likely[words], times.values.to_numpy(), prior)
+
+
+def learn_topics(books: DataFrame, vocabulary: int, k: int, max_iter: int, prior: float, word_prior: float = 0.1,
+                 seed: int = 5) -> np.ndarray:
+    """Each word's probability in each of ``k`` topics, by expectation maximization over ``books (asin, words, times)``.
+
+    Every iteration passes over all books where they are stored. Tasks get the
+    ``vocabulary`` times ``k`` probabilities and return as many expected uses,
+    which are added up before they reach the driver.
+    """
+    uses = np.random.default_rng(seed).gamma(1.0, size=(vocabulary, k))
+    for _ in range(max_iter):
+        likely = (uses + word_prior) / (uses + word_prior).sum(axis=0)
+
+        def expect(batches: Iterator[pa.RecordBatch], likely: np.ndarray = likely) -> Iterator[pa.RecordBatch]:
+            total = np.zeros_like(likely)
+            for _, words, _, used in _mixtures(batches, likely, prior):
+                total[words] += used
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["cell", "uses"])
+
+        cells = books.mapInArrow(expect, "cell int, uses double").groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()
+        uses = np.zeros(vocabulary * k)
+        uses[cells["cell"].to_numpy()] = cells["uses"].to_numpy()
+        uses = uses.reshape(vocabulary, k)
+    return (uses + word_prior) / (uses + word_prior).sum(axis=0)
+
+
 def book_topics(counts: DataFrame, k: int = 10, vocabulary: int = 4000, max_iter: int = 30,
                 seed: int = 5) -> tuple[DataFrame, DataFrame]:
     """LDA over books' lower-cased term counts: per-book mixtures and per-topic top words.
 
     A book without any word of the vocabulary leans to no topic: its mixture
     is even and its top topic is null.
-
-    The expectation-maximization optimizer passes over every book each
-    iteration (its graph is checkpointed every few iterations); the online
-    optimizer's small mini-batches collapsed nearly every book into one topic.
     """
-    vocab = topic_vocabulary(counts, vocabulary)
-    entries = counts.join(F.broadcast(vocab), "word").select("asin", "i", F.col("occurrences").cast("double").alias("v"))
-    vectors = sparse_vectors(entries, "asin", "i", "v", vocabulary)
-    lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="em", featuresCol="features",
-              topicDistributionCol="mix", checkpointInterval=10)
-    model = lda.fit(vectors)
-    mixtures = model.transform(vectors).select("asin", vector_to_array("mix").alias("topic_mixture"))
-    mixtures = mixtures.select(
-        "asin", "topic_mixture",
-        F.array_position("topic_mixture", F.array_max("topic_mixture")).cast("int").alias("top_topic"),
-    ).withColumn("top_topic", F.col("top_topic") - 1)
+    spark = counts.sparkSession
+    counts = stored(counts, new_run_dir(spark, "topic-counts"))
+    vocab = stored(topic_vocabulary(counts, vocabulary), new_run_dir(spark, "topic-vocabulary"))
+    entries = F.collect_list(F.struct("i", F.col("occurrences").cast("double").alias("times")))
+    books = stored(counts.where("asin is not null").join(F.broadcast(vocab), "word").groupBy("asin").agg(entries.alias("e")).select(
+        "asin", F.col("e.i").alias("words"), F.col("e.times").alias("times")), new_run_dir(spark, "topic-books"))
+    prior = 50 / k
+    likely = learn_topics(books, vocabulary, k, max_iter, prior, seed=seed)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [mixture.tolist() for _, _, mixture, _ in _mixtures(iter([batch]), likely, prior)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.float64()))], ["asin", "topic_mixture"])
+
+    mixtures = books.mapInArrow(describe, "asin string, topic_mixture array<double>").withColumn(
+        "top_topic", (F.array_position("topic_mixture", F.array_max("topic_mixture")) - 1).cast("int"))
     even = F.array_repeat(F.lit(1.0 / k), k)
     mixtures = counts.select("asin").distinct().join(mixtures, "asin", "left").select(
         "asin", F.coalesce("topic_mixture", even).alias("topic_mixture"), "top_topic")
-    topics = model.describeTopics(10).select(
-        "topic", F.explode(F.arrays_zip("termIndices", "termWeights")).alias("t")
-    ).select("topic", F.col("t.termIndices").alias("i"), F.col("t.termWeights").alias("weight")).join(
-        F.broadcast(vocab), "i"
-    ).select("topic", "word", "weight")
+    best = [(topic, int(i), float(likely[i, topic])) for topic in range(k) for i in np.argsort(-likely[:, topic])[:10]]
+    topics = spark.createDataFrame(best, "topic int, i int, weight double").join(F.broadcast(vocab), "i").select(
+        "topic", "word", "weight")
     return mixtures, topics
