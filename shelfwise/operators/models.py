@@ -300,24 +300,34 @@ def topic_vocabulary(counts: DataFrame, size: int = 4000, max_share: float = 0.5
     return top.select("word", (F.row_number().over(Window.orderBy(F.desc("df"), F.asc("word"))) - 1).alias("i"))
 
 
-def _book_mixture(likely: np.ndarray, times: np.ndarray, prior: float, rounds: int = 10) -> tuple[np.ndarray, np.ndarray]:
-    """The topic mixture that explains a book's words best, and how often each topic used each word.
+def _book_mixtures(likely: np.ndarray, times: np.ndarray, prior: float, rounds: int = 10) -> tuple[np.ndarray, np.ndarray]:
+    """The topic mixtures that explain some books' words best, and how often each topic used each word.
 
-    ``likely`` has a word's probability in each topic a row, ``times`` how often the book has the word.
+    ``likely`` has, for each book and word, the word's probability in each topic; ``times`` how often the book has it.
     """
-    mixture = np.full(likely.shape[1], 1 / likely.shape[1])
+    mixtures = np.full((len(likely), 1, likely.shape[2]), 1 / likely.shape[2])
     for _ in range(rounds):
-        mixture = mixture * (times / (likely @ mixture) @ likely) + prior
-        mixture /= mixture.sum()
-    return mixture, likely * mixture * (times / (likely @ mixture))[:, None]
+        shares = times / (likely @ mixtures.transpose(0, 2, 1))[:, :, 0]
+        mixtures = mixtures * (shares[:, None, :] @ likely) + prior
+        mixtures /= mixtures.sum(axis=2, keepdims=True)
+    return mixtures[:, 0], likely * mixtures * (times / (likely @ mixtures.transpose(0, 2, 1))[:, :, 0])[:, :, None]
 
 
-def _mixtures(batches: Iterator[pa.RecordBatch], likely: np.ndarray, prior: float) -> Iterator[tuple]:
-    """``(asin, words, mixture, uses)`` of each book in batches of ``(asin, words, times)``."""
+def _mixtures(batches: Iterator[pa.RecordBatch], likely: np.ndarray, prior: float, together: int = 64) -> Iterator[tuple]:
+    """``(asins, words, mixtures, uses)`` of up to ``together`` books at a time, in batches of ``(asin, words, times)``.
+
+    Books of about equal length are computed together, the shorter ones filled up with a word used zero times.
+    """
     for batch in batches:
-        for asin, words, times in zip(*batch.columns, strict=True):
-            words = words.values.to_numpy()
-            yield asin.as_py(), words, *_book_mixture(likely[words], times.values.to_numpy(), prior)
+        sizes = batch.column(1).value_lengths().to_numpy()
+        starts = np.cumsum(sizes) - sizes
+        words, times = (batch.column(c).flatten().to_numpy() for c in (1, 2))
+        order = np.argsort(sizes, kind="stable")
+        for books in np.split(order, range(together, len(order), together)):
+            places = np.arange(sizes[books].max(initial=0))
+            used = places < sizes[books, None]
+            at = np.where(used, starts[books, None] + places, 0)
+            yield batch.column(0).take(pa.array(books)), words[at], *_book_mixtures(likely[words[at]], times[at] * used, prior)
 
 
 def learn_topics(books: DataFrame, vocabulary: int, k: int, max_iter: int, prior: float, word_prior: float = 0.1,
@@ -335,8 +345,9 @@ def learn_topics(books: DataFrame, vocabulary: int, k: int, max_iter: int, prior
         def expect(batches: Iterator[pa.RecordBatch], likely: np.ndarray = likely) -> Iterator[pa.RecordBatch]:
             total = np.zeros_like(likely)
             for _, words, _, used in _mixtures(batches, likely, prior):
-                total[words] += used
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["cell", "uses"])
+                for topic in range(k):
+                    total[:, topic] += np.bincount(words.ravel(), used[:, :, topic].ravel(), vocabulary)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size, dtype=np.int32)), pa.array(total.ravel())], ["cell", "uses"])
 
         cells = books.mapInArrow(expect, "cell int, uses double").groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()
         uses = np.zeros(vocabulary * k)
@@ -362,9 +373,8 @@ def book_topics(counts: DataFrame, k: int = 10, vocabulary: int = 4000, max_iter
     likely = learn_topics(books, vocabulary, k, max_iter, prior, seed=seed)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [mixture.tolist() for _, _, mixture, _ in _mixtures(iter([batch]), likely, prior)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.float64()))], ["asin", "topic_mixture"])
+        for asins, _, found, _ in _mixtures(batches, likely, prior):
+            yield pa.RecordBatch.from_arrays([asins, pa.array(list(found), pa.list_(pa.float64()))], ["asin", "topic_mixture"])
 
     mixtures = books.mapInArrow(describe, "asin string, topic_mixture array<double>").withColumn(
         "top_topic", (F.array_position("topic_mixture", F.array_max("topic_mixture")) - 1).cast("int"))

@@ -3,6 +3,8 @@
 import math
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,6 +62,27 @@ def test_every_book_with_text_has_topics_and_a_cluster(spark, sf001, tmp_dir):
     assert len(clusters) == len({r.asin for r in clusters}) <= books and {r.cluster for r in clusters} <= set(range(4))
 
 
+def test_mixtures_of_many_books_equal_those_of_single_ones():
+    draw = np.random.default_rng(4)
+    likely = draw.dirichlet(np.ones(50), 3).T
+    books = [draw.choice(50, size, replace=False) for size in draw.integers(1, 30, 150)]
+    times = [draw.integers(1, 9, len(words)).astype(float) for words in books]
+    batch = pa.RecordBatch.from_arrays([pa.array([str(n) for n in range(150)]), pa.array(books, pa.list_(pa.int32())),
+                                        pa.array(times, pa.list_(pa.float64()))], ["asin", "words", "times"])
+    steps = list(models._mixtures(iter([batch]), likely, 0.5, together=64))
+    assert len(steps) == 3
+    uses = np.zeros((50, 3))
+    for asins, words, mixtures, used in steps:
+        np.add.at(uses, words, used)
+        for asin, mixture in zip(asins.to_pylist(), mixtures, strict=True):
+            probable, expected = likely[books[int(asin)]], np.full(3, 1 / 3)
+            for _ in range(10):
+                expected = expected * (times[int(asin)] / (probable @ expected) @ probable) + 0.5
+                expected /= expected.sum()
+            assert mixture == pytest.approx(expected)
+    assert uses.sum() == pytest.approx(sum(map(sum, times)))
+
+
 def test_words_used_alike_have_near_vectors(spark):
     # Sentences made up for the test: "cat" and "dog" stand in the same places, "tax" in others.
     draw = random.Random(3)
