@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.common import per_text, written
+from shelfwise.llm.common import added_lines, per_text, written
 
 #: Words share this many slots by hash; slot SLOTS stands for no word. This bounds every matrix below.
 SLOTS = 1 << 15
@@ -34,8 +34,8 @@ PASSAGE, STRIDE = 64, 8
 #: Items of fewer than LEAST words say too little for a paraphrase to be told and must stand word for word in a text. Those of
 #: fewer than PHRASE words occur everywhere by chance: they must be the whole text.
 LEAST, PHRASE = 8, 4
-#: Documents from which the decomposition is fitted. Word frequencies and the search itself cover all documents.
-FIT_DOCUMENTS = 20_000
+#: Slots whose sums over all documents are added up together.
+LINE = 1 << 10
 #: Passages compared at a time, and blocks of words held as vectors at a time.
 PASSAGE_BLOCK, WORD_BLOCK = 20_000, 1 << 13
 SEPARATORS = bytes(32 if chr(b) in "\t\n\v\f\r!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~" else b for b in range(256))
@@ -80,54 +80,60 @@ def inverse_frequencies(coded: DataFrame) -> np.ndarray:
     return weights.astype(np.float32)
 
 
-def _passages(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _passages(batches: Iterator[pa.RecordBatch], weights: np.ndarray, together: int = 1 << 11) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Passages as rows of distinct slots, padded with slot SLOTS, and what scales each to unit length."""
     for batch in batches:
         codes, starts = _split(batch.column(0))
-        for start, end in zip(starts, starts[1:], strict=False):
-            for at in range(start, end, PASSAGE * 1024):
-                slots = codes[at: min(end, at + PASSAGE * 1024)] % SLOTS
-                rows = np.pad(slots, (0, -len(slots) % PASSAGE), constant_values=SLOTS).reshape(-1, PASSAGE)
-                rows = np.sort(rows, axis=1)
-                rows[:, 1:][rows[:, 1:] == rows[:, :-1]] = SLOTS
-                yield rows, 1 / np.sqrt((weights[rows] ** 2).sum(axis=1, keepdims=True) + 1e-9)
-
-
-def _sum_over(coded: DataFrame, vectors: np.ndarray, weights: np.ndarray, gram: bool) -> np.ndarray:
-    """Summed over the tf-idf passages A of ``coded``: (A V)' (A V) if ``gram``, else A' (A V)."""
-    shipped = coded.sparkSession.sparkContext.broadcast((vectors.astype(np.float32), weights))
-    shape = (vectors.shape[1],) * 2 if gram else vectors.shape
-
+        sizes = np.diff(starts)
+        first = np.concatenate(([0], np.cumsum(-(-sizes // PASSAGE))))
+        slots = np.full(first[-1] * PASSAGE, SLOTS, np.int32)
+        slots[np.arange(len(codes)) + np.repeat(first[:-1] * PASSAGE - starts[:-1], sizes)] = codes % SLOTS
+        for at in range(0, len(slots), together * PASSAGE):
+            rows = np.sort(slots[at: at + together * PASSAGE].reshape(-1, PASSAGE), axis=1)
+            rows[:, 1:][rows[:, 1:] == rows[:, :-1]] = SLOTS
+            yield rows, 1 / np.sqrt((weights[rows] ** 2).sum(axis=1, keepdims=True) + 1e-9)
+
+
+def _sum_over(coded: DataFrame, shape: tuple[int, int], add: Callable[[np.ndarray, np.ndarray, np.ndarray], None],
+              weights: np.ndarray) -> np.ndarray:
+    """What ``add(total, passages, scales)`` adds up over the passages of all texts of ``coded``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vectors, weights = shipped.value
-        weighted = vectors * weights[:, None]
-        total = np.zeros(shape, np.float32)
-        for rows, scale in _passages(batches, weights):
-            projected = sum(weighted[column] for column in rows.T) * scale
-            if gram:
-                total += projected.T @ projected
-            else:
-                for row, back in zip(rows, projected * scale, strict=True):
-                    total[row] += back  # the slots of a passage are distinct but for SLOTS, which has no weight
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
-
-    total = np.zeros(shape)
-    for part in coded.select("codes").mapInArrow(run, "total binary").toLocalIterator():  # one fixed-size matrix a task
-        total += np.frombuffer(part["total"], np.float32).reshape(shape)
-    return total if gram else total * weights[:, None]
+        total = np.zeros(shape)
+        for rows, scales in _passages(batches, weights):
+            add(total, rows, scales)
+        lines = [total[at: at + LINE].ravel() for at in range(0, len(total), LINE)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(lines)), pa.int32()), pa.array(lines, pa.list_(pa.float64()))], ["line", "total"])
+
+    lines = added_lines(coded.select("codes").mapInArrow(run, "line int, total array<double>"))
+    return np.concatenate(lines).reshape(shape) if lines else np.zeros(shape)
 
 
 def word_vectors(coded: DataFrame, weights: np.ndarray, seed: int = 7) -> np.ndarray:
-    """The latent vector of each slot, as long as its weight, by randomised SVD of the passages of ``coded``.
+    """The latent vector of each slot, as long as its weight, by randomised SVD of the tf-idf passages of all texts.
 
-    One pass multiplies random vectors by the passages and back, which finds
-    the space of the leading singular vectors; a second pass finds their
-    directions and lengths within it. Directions get equal weight, and so do
-    words of equal frequency, or common words would drown the telling ones.
+    One pass adds each passage, with a random sign, to one of DIMENSIONS
+    random sums, which span the space of the leading singular vectors; a second
+    pass finds their directions and lengths within it. Directions get equal
+    weight, and so do words of equal frequency, or common words would drown the
+    telling ones.
     """
-    start = np.random.default_rng(seed).standard_normal((SLOTS + 1, DIMENSIONS))
-    basis, _ = np.linalg.qr(_sum_over(coded, start, weights, gram=False) + 1e-6 * start)
-    lengths, turn = np.linalg.eigh(_sum_over(coded, basis, weights, gram=True))
+    draw = np.random.default_rng(seed)
+    factors = draw.integers(1, 1 << 62, SLOTS + 1) | 1
+
+    def mix(total: np.ndarray, rows: np.ndarray, scales: np.ndarray) -> None:
+        drawn = factors[rows].sum(axis=1, keepdims=True) >> 20  # equal passages share sum and sign, wherever they are
+        np.add.at(total.reshape(-1), rows * DIMENSIONS + drawn % DIMENSIONS, np.where(drawn >> 8 & 1, scales, -scales))
+
+    start = draw.standard_normal((SLOTS + 1, DIMENSIONS))
+    sums = _sum_over(coded, start.shape, mix, weights) * weights[:, None]
+    basis, _ = np.linalg.qr(sums + 1e-6 * start)
+    shipped = coded.sparkSession.sparkContext.broadcast((basis * weights[:, None]).astype(np.float32))
+
+    def square(total: np.ndarray, rows: np.ndarray, scales: np.ndarray) -> None:
+        projected = sum(shipped.value[column] for column in rows.T) * scales
+        total += projected.T @ projected
+
+    lengths, turn = np.linalg.eigh(_sum_over(coded, (DIMENSIONS, DIMENSIONS), square, weights))
     vectors = basis @ (turn / np.sqrt(np.maximum(lengths, 1e-6 * max(lengths[-1], 1e-6))))
     vectors *= weights[:, None] / (np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-12)
     return vectors.astype(np.float32)
@@ -312,9 +318,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text"),
                              (F.col(answer_col) if answer_col else F.lit(None)).cast("string").alias("answer"))
     weights = inverse_frequencies(coded)
-    picked = int(min(1.0, FIT_DOCUMENTS / max(coded.count(), 1)) * (1 << 30))
-    sample = coded.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < picked).select("codes")
-    vectors = word_vectors(written(sample.repartition(8), "fit-passages"), weights)
+    vectors = word_vectors(coded, weights)
     schema = docs.select(F.col(id_col), F.lit(0).cast("long").alias("item_id"), F.lit(0.0).alias("share"),
                          F.lit(0).cast("long").alias("start")).schema
     leaks = docs.sparkSession.createDataFrame([], schema)

@@ -155,6 +155,15 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
     assert decontamination.find_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_word_vectors_are_learned_from_every_document(spark, monkeypatch):
+    learned = []
+    fit = decontamination.word_vectors
+    monkeypatch.setattr(decontamination, "word_vectors", lambda coded, weights: learned.append(coded.count()) or fit(coded, weights))
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "concat('number ', id) AS text")
+    decontamination.find_leaks(docs, spark.createDataFrame([(1, "number 7")], "item_id long, text string"))
+    assert learned == [30_000]
+
+
 def test_excerpts_of_long_items_are_found_wherever_they_begin(spark):
     draw = random.Random(8)
     new = lambda size: ["".join(draw.choices("abcdefghij", k=6)) for _ in range(size)]
