@@ -160,8 +160,10 @@ def test_word_vectors_are_learned_from_every_document(spark, monkeypatch):
     fit = decontamination.word_vectors
     monkeypatch.setattr(decontamination, "word_vectors", lambda coded, weights: learned.append(coded.count()) or fit(coded, weights))
     docs = spark.range(30_000).selectExpr("id AS doc_id", "concat('number ', id) AS text")
-    decontamination.find_leaks(docs, spark.createDataFrame([(1, "number 7")], "item_id long, text string"))
-    assert learned == [30_000]
+    benchmark = spark.createDataFrame([(1, "number 7")], "item_id long, text string")
+    decontamination.find_leaks(docs, benchmark)
+    assert decontamination.drop_leaking(docs, benchmark).count() == 29_999
+    assert learned == [30_000, 30_000]
 
 
 def test_excerpts_of_long_items_are_found_wherever_they_begin(spark):
