@@ -84,6 +84,14 @@ def test_similar_books_match_all_pairs(spark, sf001):
         assert got[key][0] == other and got[key][1] == pytest.approx(s, rel=1e-9)
 
 
+def test_similar_books_store_each_entry_once(spark, capsys):
+    scores = spark.createDataFrame([(f"b{i}", w, 1.0 + i) for i in range(6) for w in ("one", "two")], "asin string, word string, tfidf double")
+    found = similarity.similar_books(scores, 2, block_books=1)
+    found.explain()
+    assert "explode" not in capsys.readouterr().out  # no copy of an entry for each pair of blocks
+    assert found.count() == 12
+
+
 def test_near_duplicates_recall_and_precision(spark, sf001):
     reviews = pd.read_parquet(f"{sf001}/reviews.parquet").drop_duplicates("id")
     sets = {}
