@@ -186,31 +186,40 @@ class Searcher:
         for p in passages:
             if len(p.words) < LEAST:
                 self.short.setdefault(len(p.words), {}).setdefault(p.words, []).append(p.item)
-        self.classes = []
+        self.classes, telling, self.needed = [], [], []
         for shorter, longest in zip((LEAST - 1, *CLASSES), CLASSES, strict=False):
             chosen = [p for p in passages if shorter < len(p.words) <= longest]
             if chosen:
                 sums = np.stack([vectors[np.array(p.words) % SLOTS].sum(axis=0) for p in chosen])
                 sums /= np.linalg.norm(sums, axis=1, keepdims=True) + 1e-12
                 self.classes.append((longest // BLOCK + 1, chosen, [_places(p.words) for p in chosen], sums.T.copy()))
+                telling.append(np.isin(np.arange(SLOTS + 1), [word % SLOTS for p in chosen for word in p.answer]))
+                self.needed.append(answer * min(len(p.answer) for p in chosen))
+        #: For each slot and class, whether a word of the slot is in an answer.
+        self.telling = np.array(telling, np.int32).T.copy()
 
     def near(self, blocks: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Per class, the first blocks of windows and the passages they are near.
 
         ``blocks`` has a block's slots a row; ``ends`` has, for each block, where its text ends, and its windows with it.
+        Windows with too few words of any answer are not compared.
         """
         reach = max(length for length, *_ in self.classes)
         for at in range(0, len(blocks), WORD_BLOCK):
             part = blocks[at: at + WORD_BLOCK + reach]
             sums = np.zeros((len(part) + 1, self.vectors.shape[1]), np.float32)
             np.cumsum(sum(self.vectors[column] for column in part.T), axis=0, out=sums[1:])
+            answers = np.zeros((len(part) + 1, len(self.classes)), np.int32)
+            np.cumsum(sum(self.telling[column] for column in part.T), axis=0, out=answers[1:])
             starts = min(WORD_BLOCK, len(blocks) - at)
             left = ends[at: at + starts] - at
             for which, (length, _, _, passages) in enumerate(self.classes):
-                windows = sums[np.minimum(np.arange(length, length + starts), left)] - sums[:starts]
+                stops = np.minimum(np.arange(length, length + starts), left)
+                chosen = np.flatnonzero(answers[stops, which] - answers[:starts, which] >= self.needed[which])
+                windows = sums[stops[chosen]] - sums[chosen]
                 limits = self.cosine * np.linalg.norm(windows, axis=1, keepdims=True)
                 windows, near = np.divmod(np.flatnonzero(windows @ passages > np.maximum(limits, 1e-6)), passages.shape[1])
-                yield which, at + windows, near
+                yield which, at + chosen[windows], near
 
     def verbatim(self, codes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Each text and short item that it holds word for word, and the word where the item begins."""

@@ -184,3 +184,13 @@ def test_a_text_is_judged_without_the_one_after_it():
     searcher = decontamination.Searcher([passage], vectors, 0.35, 0.7, 0.6)
     codes = np.array([*passage.words, *[99] * 40, *passage.words])
     assert [hit[:2] for hit in searcher.search(codes, np.array([0, 8, 48, 56]))] == [(0, 5), (2, 5)]
+
+
+def test_windows_without_answer_words_are_not_compared():
+    vectors = np.ones((decontamination.SLOTS + 1, decontamination.DIMENSIONS), np.float32)  # every window is near every passage
+    passage = decontamination.Passage(5, tuple(range(10, 18)), frozenset((10, 11)))
+    searcher = decontamination.Searcher([passage], vectors, 0.35, 0.7, 0.6)
+    blocks = np.full((9, decontamination.BLOCK), 20)
+    blocks[4, :2] = 10, 11
+    (_, windows, _), = searcher.near(blocks, np.full(9, 9))
+    assert windows.tolist() == [2, 3, 4]  # those of three blocks that hold both words
