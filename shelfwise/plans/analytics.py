@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.text import whitespace_tokens
 from shelfwise.operators import stats, text
-from shelfwise.sources.tables import load_table, spread
+from shelfwise.sources.tables import load_table
 from shelfwise.storage import shared_root
 
 
@@ -17,7 +17,13 @@ def _reviews(spark: SparkSession, root: str, *cols: str) -> DataFrame:
 
 
 def review_texts(spark: SparkSession, root: str) -> DataFrame:
-    return spread(_reviews(spark, root, "asin", "reviewText"))
+    """The text of all reviews, in parts of bounded size.
+
+    Files say little about the text in them, as repeated texts are stored once.
+    Rebalancing gives a large table more parts, not larger ones, so that
+    counting the words of a part takes bounded memory.
+    """
+    return _reviews(spark, root, "asin", "reviewText").hint("rebalance")
 
 
 def _book_term_counts(spark: SparkSession, root: str) -> DataFrame:

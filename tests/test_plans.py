@@ -1,5 +1,7 @@
 """Physical plans of the main jobs stay JVM-side and avoid single-task windows."""
 
+from pyspark.sql import functions as F
+
 from shelfwise.plans import analytics
 
 
@@ -40,3 +42,20 @@ def test_correlation_aggregates_reviews_before_the_join(spark, sf001):
     plan = _plan(analytics.price_review_length_pearson(spark, sf001))
     join_at = plan.find("Join")
     assert "partial_avg" in plan[join_at:]
+
+
+def test_more_review_text_is_read_in_more_parts(spark, tmp_path):
+    texts = spark.range(20_000).selectExpr("'b' AS asin", "sha2(string(id), 512) AS reviewText")
+    texts.coalesce(1).write.parquet(f"{tmp_path}/reviews.parquet")
+    settings = {"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+                "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        parts = analytics.review_texts(spark, str(tmp_path)).groupBy(F.spark_partition_id()).agg(F.sum(F.length("reviewText"))).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(parts) > spark.sparkContext.defaultParallelism
+    assert sum(size for _, size in parts) == 20_000 * 128
