@@ -81,8 +81,10 @@ def index_review_words(index: BucketStore, batch: str, counts: DataFrame) -> Non
     """Store term counts ``(asin, word, occurrences)`` by word, with each book's length and the number of books."""
     if index.has(batch):
         return
-    lengths = text.document_lengths(counts).withColumnRenamed("asin", "book")
-    postings = counts.join(lengths, F.col("asin").eqNullSafe(F.col("book")))
+    postings = counts
+    if "doc_length" not in counts.columns:
+        lengths = text.document_lengths(counts).withColumnRenamed("asin", "book")
+        postings = counts.join(lengths, F.col("asin").eqNullSafe(F.col("book")))
     index.write(batch, postings=(postings, None),
                 corpus=(text.document_count(counts).withColumn("name", F.lit("reviews")), None))
 

@@ -10,17 +10,19 @@ from one aggregate, the term counts ``(doc, word, occurrences)``:
 
 Aggregating and joining instead of windowing keeps a hot book or a common word
 from landing all its rows in one task: partial aggregation collapses them
-before the shuffle, and adaptive execution splits a skewed join partition.
+before the shuffle, and words in many books get their frequency by broadcast.
 Build the counts once and pass them to several operators; the identical
-exchange is reused within one plan, and a caller may persist them as well.
+exchange is reused within one plan, and :func:`stored_term_counts` keeps them.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.text import whitespace_tokens
+from shelfwise.functions.text import token_count, whitespace_tokens
 
 
 def tokenize(reviews: DataFrame, doc: str = "asin", text: str = "reviewText") -> DataFrame:
@@ -38,6 +40,55 @@ def term_counts(tokens: DataFrame, doc: str = "asin") -> DataFrame:
     return tokens.groupBy(doc, "word").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
+def _texts_by_document(reviews: DataFrame, doc: str, text: str, measured: DataFrame | None,
+                       part_bytes: int) -> tuple[DataFrame, DataFrame | None]:
+    """Texts dealt out by document, in parts of about ``part_bytes``, and those of documents larger than a part."""
+    size = F.sum(F.octet_length(text))
+    sizes = (reviews if measured is None else measured).groupBy(doc).agg(size.alias("size"))
+    # One entry for every ``part_bytes`` of text at most.
+    found = sizes.agg(F.sum("size").alias("total"),
+                      F.collect_list(F.when(F.col("size") > part_bytes, F.struct(doc))).alias("large")).first()
+    least = int(reviews.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(least, math.ceil((found["total"] or 0) / part_bytes))
+    names = [row[0] for row in found["large"]]
+    if not names:
+        return reviews.repartition(parts, doc), None
+    is_large = F.coalesce(F.col(doc).isin([name for name in names if name is not None]), F.lit(None in names))
+    return reviews.where(~is_large).repartition(parts, doc), reviews.where(is_large).repartition(parts)
+
+
+def pooled_term_counts(reviews: DataFrame, doc: str = "asin", text: str = "reviewText",
+                       measured: DataFrame | None = None, part_bytes: int = 8 << 20) -> DataFrame:
+    """:func:`term_counts` of many texts: the texts are shuffled, not their far larger word counts.
+
+    Tasks get more numerous with the text, not larger. Documents larger than a
+    task's share are counted by all tasks. ``measured`` may name a cheaper
+    table that holds at least the texts of ``reviews``, to take sizes from.
+    """
+    ordinary, large = _texts_by_document(reviews.select(doc, text), doc, text, measured, part_bytes)
+    counts = term_counts(tokenize(ordinary, doc, text), doc)
+    return counts if large is None else counts.unionByName(term_counts(tokenize(large, doc, text), doc))
+
+
+def stored_term_counts(reviews: DataFrame, doc: str = "asin", text: str = "reviewText",
+                       measured: DataFrame | None = None, part_bytes: int = 8 << 20) -> DataFrame:
+    """:func:`pooled_term_counts` with each document's ``doc_length``, checkpointed.
+
+    A document is kept as one row: its words, which hold no white space, as
+    one text, and their occurrences. Larger documents have a row per word.
+    """
+    ordinary, large = _texts_by_document(reviews.select(doc, text), doc, text, measured, part_bytes)
+    packed = term_counts(tokenize(ordinary, doc, text), doc).groupBy(doc).agg(
+        F.sum("occurrences").alias("doc_length"), F.collect_list(F.struct("word", "occurrences")).alias("terms")
+    ).select(doc, "doc_length", F.array_join("terms.word", " ").alias("words"), F.col("terms.occurrences").alias("times"))
+    if large is not None:
+        lengths = large.groupBy(F.col(doc).alias("_doc")).agg(F.sum(token_count(F.col(text))).alias("doc_length"))
+        counts = term_counts(tokenize(large, doc, text), doc).join(F.broadcast(lengths), F.col(doc).eqNullSafe(F.col("_doc")))
+        packed = packed.unionByName(counts.select(doc, "doc_length", F.col("word").alias("words"), F.array("occurrences").alias("times")))
+    terms = F.arrays_zip(F.split("words", " ", -1).alias("word"), F.col("times").alias("occurrences"))
+    return packed.checkpoint().select(doc, "doc_length", F.inline(terms).alias("word", "occurrences"))
+
+
 def document_lengths(counts: DataFrame, doc: str = "asin") -> DataFrame:
     """Total tokens per document, null document included."""
     return counts.groupBy(doc).agg(F.sum("occurrences").alias("doc_length"))
@@ -72,21 +123,28 @@ def inverse_document_frequency(counts: DataFrame, doc: str = "asin") -> DataFram
 def term_frequency(counts: DataFrame, doc: str = "asin") -> DataFrame:
     """``(doc, word, doc_length, occurrences, tf)`` for non-null documents; tf sums to 1."""
     known = counts.where(F.col(doc).isNotNull())
-    lengths = document_lengths(known, doc)
-    return known.join(lengths, doc).select(
+    if "doc_length" not in counts.columns:
+        known = known.join(document_lengths(known, doc), doc)
+    return known.select(
         doc, "word", "doc_length", "occurrences",
         (F.col("occurrences") / F.col("doc_length")).alias("tf"),
     )
 
 
-def tfidf(counts: DataFrame, doc: str = "asin") -> DataFrame:
+def tfidf(counts: DataFrame, doc: str = "asin", most_common: int = 1 << 17) -> DataFrame:
     """``(doc, word, doc_length, tf, idf, tfidf)`` per non-null document and word.
 
     N and the document frequencies count the null document, whose own rows are
-    dropped last, after they have been counted.
+    dropped last, after they have been counted. Words in more than a
+    ``most_common``-th of all rows, so fewer words than that, are broadcast;
+    only the rows of rarer words are shuffled.
     """
-    idf = inverse_document_frequency(counts, doc).select("word", "idf")
-    return term_frequency(counts, doc).join(idf, "word").select(
+    idf = inverse_document_frequency(counts, doc)
+    is_common = F.col("document_frequency") * most_common > counts.agg(F.count(F.lit(1))).scalar()
+    common = F.broadcast(idf.where(is_common).select("word", "idf"))
+    tf = term_frequency(counts, doc)
+    rare = tf.join(common, "word", "left_anti").join(idf.where(~is_common).select("word", "idf"), "word")
+    return tf.join(common, "word").unionByName(rare).select(
         doc, "word", "doc_length", "tf", "idf",
         (F.col("tf") * F.col("idf")).alias("tfidf"),
     )
