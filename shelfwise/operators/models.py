@@ -25,10 +25,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import ChiSqSelector, CountVectorizer, RegexTokenizer, Word2Vec
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from shelfwise.functions.text import WHITESPACE_RUN
 from shelfwise.storage import new_run_dir, stored
@@ -36,21 +37,23 @@ from shelfwise.storage import new_run_dir, stored
 
 # ---------------------------------------------------------------- sparse vectors
 
-@F.udf(returnType=VectorUDT())
-def _to_sparse(size, entries):
-    entries = sorted(entries, key=lambda e: e[0])
-    return SparseVector(size, [e[0] for e in entries], [float(e[1]) for e in entries])
-
-
 def sparse_vectors(entries: DataFrame, key: str, index: str, value: str, size: int) -> DataFrame:
-    """``(key, features)``: one sparse vector per key from long-form ``(key, index, value)``.
+    """``(key, entries, features)``: one sparse vector per key with a value above zero, from long-form ``(key, index, value)``.
 
-    Entries with the same index are summed first, so a vector holds at most
-    ``size`` entries.
+    Values with the same index are summed first, so a vector holds at most
+    ``size`` of them; ``entries`` counts the rows that went in. The vectors are
+    stored in the layout in which Spark keeps its vector type and read back as
+    such, so no value passes through Python.
     """
-    summed = entries.groupBy(key, index).agg(F.sum(value).alias("_v"))
-    gathered = summed.groupBy(key).agg(F.collect_list(F.struct(F.col(index), F.col("_v"))).alias("_e"))
-    return gathered.select(key, _to_sparse(F.lit(size), F.col("_e")).alias("features"))
+    summed = entries.repartition(key).groupBy(key, index).agg(F.sum(value).alias("_v"), F.count(F.lit(1)).alias("_n"))
+    filled = F.collect_list(F.when(F.col("_v") > 0, F.struct(F.col(index).alias("i"), F.col("_v").alias("v"))))
+    gathered = summed.groupBy(key).agg(F.sum("_n").alias("entries"), F.sort_array(filled).alias("_e")).where(F.size("_e") > 0)
+    vector = F.struct(F.lit(0).cast("byte").alias("type"), F.lit(size).alias("size"),
+                      F.col("_e.i").alias("indices"), F.col("_e.v").alias("values"))
+    path = new_run_dir(entries.sparkSession, "vectors")
+    gathered.select(key, "entries", vector.alias("features")).write.parquet(path)
+    schema = StructType([gathered.schema[key], gathered.schema["entries"], StructField("features", VectorUDT())])
+    return entries.sparkSession.read.schema(schema).parquet(path)
 
 
 def hashed_index(word, dims: int):
@@ -279,14 +282,12 @@ def word_vectors(reviews: DataFrame, size: int = 64, min_count: int = 5, window:
 def cluster_books(scores: DataFrame, k: int = 8, dims: int = 1 << 16, seed: int = 3,
                   max_iter: int = 30) -> DataFrame:
     """``(asin, cluster, words)``: cosine k-means of hashed tf-idf vectors."""
-    entries = scores.where(F.col("tfidf") > 0).select("asin", hashed_index(F.col("word"), dims).alias("i"),
-                                                      F.col("tfidf").alias("v"))
+    entries = scores.select("asin", hashed_index(F.col("word"), dims).alias("i"), F.col("tfidf").alias("v"))
     vectors = sparse_vectors(entries, "asin", "i", "v", dims)
     # Random seeding: k-means|| favours far-off books and leaves singleton clusters.
     model = KMeans(k=k, seed=seed, maxIter=max_iter, initMode="random", distanceMeasure="cosine",
                    featuresCol="features", predictionCol="cluster").fit(vectors)
-    words = scores.groupBy("asin").agg(F.count(F.lit(1)).alias("words"))
-    return model.transform(vectors).select("asin", F.col("cluster").cast("int")).join(words, "asin")
+    return model.transform(vectors).select("asin", F.col("cluster").cast("int"), F.col("entries").alias("words"))
 
 
 def topic_vocabulary(counts: DataFrame, size: int = 4000, max_share: float = 0.5,

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from shelfwise.operators import models
@@ -92,3 +93,10 @@ def test_words_used_alike_have_near_vectors(spark):
     known = {r.word: r.vector for r in vectors.where("word in ('cat', 'dog', 'tax')").collect()}
     cosine = lambda a, b: sum(x * y for x, y in zip(a, b)) / math.hypot(*a) / math.hypot(*b)
     assert cosine(known["cat"], known["dog"]) > cosine(known["cat"], known["tax"])
+
+
+def test_book_vectors_are_built_without_python(spark):
+    entries = spark.createDataFrame([("a", 7, 0.5), ("a", 2, 1.0), ("a", 7, 0.25), ("a", 3, 0.0), ("b", 1, 0.0)], "asin string, i int, v double")
+    vectors = models.sparse_vectors(entries, "asin", "i", "v", 10)
+    assert "EvalPython" not in vectors._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(row) for row in vectors.collect()] == [("a", 4, SparseVector(10, [2, 7], [1.0, 0.75]))]
