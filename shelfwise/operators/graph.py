@@ -14,6 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.models import dense_ids
 from shelfwise.storage import shared_root
 
 
@@ -46,7 +47,13 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     spark = nodes.sparkSession
     shared_root(spark)
     parts = _partitions(spark)
-    v = nodes.count()
+    # Every iteration shuffles up to one value per edge: numbers take half the room of names.
+    names = dense_ids(nodes, "asin", "node").checkpoint()
+    v = names.count()
+    edges = edges.join(names.select(F.col("asin").alias("src"), F.col("node").alias("from")), "src").join(
+        names.select(F.col("asin").alias("dst"), F.col("node").alias("to")), "dst").select(
+        F.col("from").alias("src"), F.col("to").alias("dst"))
+    nodes = names.select(F.col("node").alias("asin"))
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     # Edges are hash-partitioned by source once and cached (a cached relation
     # keeps its partitioning, a checkpointed one does not), so the
@@ -78,7 +85,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     else:
         raise ValueError(f"ranks still change by {change} after {max_iter} rounds")
     weighted.unpersist()
-    return ranks.select("asin", F.col("rank").alias("pagerank"))
+    return ranks.withColumnRenamed("asin", "node").join(names, "node").select("asin", F.col("rank").alias("pagerank"))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:

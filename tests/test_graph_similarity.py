@@ -1,12 +1,14 @@
 """Graph and similarity jobs against brute-force computations on the sample tables."""
 
 import re
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from shelfwise.operators import similarity
+from shelfwise.operators import graph, similarity
 from shelfwise.plans import analytics, graphs
 from shelfwise.plans import similarity as similarity_plans
 
@@ -120,3 +122,14 @@ def test_reviews_with_equal_words_give_every_pair(spark):
     got = similarity.near_duplicates(spark.createDataFrame(rows, "id long, reviewText string")).collect()
     ids = [2, 4, 5, 7, 9]
     assert sorted((r.id_a, r.id_b) for r in got) == [(a, b) for a in ids for b in ids if a < b]
+
+
+def test_pagerank_keeps_long_names_out_of_its_iterations(spark):
+    name = lambda i: F.concat(*[F.sha2(F.concat(i.cast("string"), F.lit(part)), 512) for part in "abcdefgh"])
+    edges = spark.range(600).select(name(F.col("id") % 200).alias("src"), name(F.col("id") * 7 % 190).alias("dst")).where("src <> dst").distinct()
+    nodes = spark.range(200).select(name(F.col("id")).alias("asin"))
+    kept = lambda: sum(f.stat().st_size for f in Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).rglob("part-*"))
+    before = kept()
+    ranks = graph.pagerank(nodes, edges).collect()
+    assert len(ranks) == 200 and abs(sum(row["pagerank"] for row in ranks) - 1) < 1e-6
+    assert kept() - before < 5 * 200 * 1024
