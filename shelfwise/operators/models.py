@@ -62,8 +62,8 @@ def hashed_index(word, dims: int):
 
 # ---------------------------------------------------------------- dense ids
 
-def dense_ids(values: DataFrame, col: str, id_col: str) -> DataFrame:
-    """``(col, id_col)``: consecutive integer ids 0..n-1 for the distinct values of ``col``.
+def dense_ids(values: DataFrame, col: str, id_col: str, ordered: bool = False) -> DataFrame:
+    """``(col, id_col)``: consecutive integer ids 0..n-1 for the distinct values of ``col``, on request in their order.
 
     Each partition numbers its rows; the row count of every partition (one
     row per partition, a bounded table) gives the offsets. No value list
@@ -71,7 +71,7 @@ def dense_ids(values: DataFrame, col: str, id_col: str) -> DataFrame:
     fixed if a task is recomputed.
     """
     distinct = values.select(col).where(F.col(col).isNotNull()).distinct()
-    numbered = distinct.select(
+    numbered = (distinct.orderBy(col) if ordered else distinct).select(
         col, F.spark_partition_id().alias("_p"), F.monotonically_increasing_id().alias("_m")
     ).checkpoint()
     per_part = numbered.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"), F.min("_m").alias("_first"))

@@ -1,5 +1,7 @@
 """Jobs behind the site's pages, on small tables made up for each test."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from shelfwise.functions.time import event_time
@@ -17,6 +19,17 @@ def test_books_share_readers_whoever_reads_most(spark):
         ("a", 1, "b", 2, 2 / 3), ("b", 1, "a", 2, 2 / 3), ("c", 1, "e", 2, 1.0), ("e", 1, "c", 2, 1.0)]
 
 
+
+def test_pairs_of_books_are_shuffled_as_numbers(spark):
+    # Three readers read the same 1,100 books, so a reader's list is worked on in parts.
+    rows = spark.range(3300).selectExpr("format_string('b%04d', id % 1100) AS asin", "concat('r', id div 1100) AS reviewerID")
+    got = similarity.books_by_common_readers(rows, k=2)
+    assert not re.search(r"hashpartitioning\((asin|reader)", got._jdf.queryExecution().executedPlan().toString())
+    partners = lambda n: [f"b{other:04d}" for other in range(3) if other != n][:2]
+    assert sorted(map(tuple, got.collect())) == [
+        (f"b{n:04d}", rank, other, 3, 1.0) for n in range(1100) for rank, other in enumerate(partners(n), 1)]
+
+
 def test_a_search_finds_literal_text_in_any_case(spark):
     paths = ["/search?q=LUN", "/search?q=un", "/search?q=%25", "/search?q=100%", "/search?q=lun&by=author", "/search?by=author&q=Ann+Lee",
              "/search?q=lunar+cat", "/search?q=lunar+cat", "/search?q=+", "/search?x=1", "/books/lunar", "/search?q=zz"]
