@@ -70,23 +70,45 @@ def pooled_term_counts(reviews: DataFrame, doc: str = "asin", text: str = "revie
     return counts if large is None else counts.unionByName(term_counts(tokenize(large, doc, text), doc))
 
 
-def stored_term_counts(reviews: DataFrame, doc: str = "asin", text: str = "reviewText",
-                       measured: DataFrame | None = None, part_bytes: int = 8 << 20) -> DataFrame:
-    """:func:`pooled_term_counts` with each document's ``doc_length``, checkpointed.
+def packed_counts(counts: DataFrame, doc: str = "asin") -> DataFrame:
+    """``(doc, doc_length, words, times)``: term counts with one row per document.
 
-    A document is kept as one row: its words, which hold no white space, as
-    one text, and their occurrences. Larger documents have a row per word.
+    Its words, which hold no white space, are one text, and their occurrences one array.
     """
-    ordinary, large = _texts_by_document(reviews.select(doc, text), doc, text, measured, part_bytes)
-    packed = term_counts(tokenize(ordinary, doc, text), doc).groupBy(doc).agg(
+    return counts.groupBy(doc).agg(
         F.sum("occurrences").alias("doc_length"), F.collect_list(F.struct("word", "occurrences")).alias("terms")
     ).select(doc, "doc_length", F.array_join("terms.word", " ").alias("words"), F.col("terms.occurrences").alias("times"))
+
+
+def unpacked_counts(packed: DataFrame) -> DataFrame:
+    """Term counts from rows with ``words`` and ``times``, their other columns kept."""
+    terms = F.arrays_zip(F.split("words", " ", -1).alias("word"), F.col("times").alias("occurrences"))
+    return packed.select(*[c for c in packed.columns if c not in ("words", "times")], F.inline(terms).alias("word", "occurrences"))
+
+
+def summed_counts(packed: DataFrame, doc: str = "asin", part_bytes: int = 8 << 20) -> DataFrame:
+    """Term counts added up from several packed rows per document, some of them corrections; zeros are left out."""
+    parts = [part for part in _texts_by_document(packed, doc, "words", None, part_bytes) if part is not None]
+    summed = [unpacked_counts(part).groupBy(doc, "word").agg(F.sum("occurrences").alias("occurrences")) for part in parts]
+    return (summed[0] if len(summed) == 1 else summed[0].unionByName(summed[1])).where("occurrences > 0")
+
+
+def packed_term_counts(reviews: DataFrame, doc: str = "asin", text: str = "reviewText",
+                       measured: DataFrame | None = None, part_bytes: int = 8 << 20) -> DataFrame:
+    """:func:`pooled_term_counts`, packed; documents larger than a part have a row per word."""
+    ordinary, large = _texts_by_document(reviews.select(doc, text), doc, text, measured, part_bytes)
+    packed = packed_counts(term_counts(tokenize(ordinary, doc, text), doc), doc)
     if large is not None:
         lengths = large.groupBy(F.col(doc).alias("_doc")).agg(F.sum(token_count(F.col(text))).alias("doc_length"))
         counts = term_counts(tokenize(large, doc, text), doc).join(F.broadcast(lengths), F.col(doc).eqNullSafe(F.col("_doc")))
         packed = packed.unionByName(counts.select(doc, "doc_length", F.col("word").alias("words"), F.array("occurrences").alias("times")))
-    terms = F.arrays_zip(F.split("words", " ", -1).alias("word"), F.col("times").alias("occurrences"))
-    return packed.checkpoint().select(doc, "doc_length", F.inline(terms).alias("word", "occurrences"))
+    return packed
+
+
+def stored_term_counts(reviews: DataFrame, doc: str = "asin", text: str = "reviewText",
+                       measured: DataFrame | None = None, part_bytes: int = 8 << 20) -> DataFrame:
+    """:func:`pooled_term_counts` with each document's ``doc_length``, checkpointed in packed form."""
+    return unpacked_counts(packed_term_counts(reviews, doc, text, measured, part_bytes).checkpoint())
 
 
 def document_lengths(counts: DataFrame, doc: str = "asin") -> DataFrame:

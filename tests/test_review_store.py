@@ -77,6 +77,21 @@ def test_a_small_batch_writes_a_small_share(spark, tmp_dir):
     assert 0 < spark.read.parquet(folder).count() < 90 and store.read("reviews").count() == 600
 
 
+def test_a_batch_that_touches_every_bucket_writes_only_its_changes(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(increments, "MOST_ADDITIONS", 2)
+    store = small_store(spark, tmp_dir, [review(n, f"book{n % 50}", f"word{n} and more") for n in range(600)], buckets=4)
+    for batch in range(3):
+        increments.apply_submissions(store, f"batch {batch}", spark.createDataFrame(
+            [submission(100 * batch + n, n, f"book{n % 50}", f"edit{batch} of {n}", day=batch) for n in range(60)], NEW_REVIEWS))
+        written = store._commits().where(f"batch = 'batch {batch}' and table = 'reviews'").collect()
+        assert len(written) == 4 and spark.read.parquet(written[0]["folder"]).count() == 60
+        # The second batch is followed by a rewrite that puts all changes into the buckets.
+        assert store.additions() == [1, 0, 1][batch]
+        found = counts(store)
+        assert found["book7", f"edit{batch}"] == 2 and found["book7", "more"] == 10 and ("book7", "word7") not in found
+        assert store.read("reviews").count() == 600 == store.read("reviews").select("id").distinct().count()
+
+
 def test_a_batch_that_failed_before_it_was_recorded_is_not_seen(spark, tmp_dir):
     store = small_store(spark, tmp_dir, [review(1, "a", "one")])
     spark.createDataFrame([review(2, "b", "half written")], REVIEWS).write.parquet(f"{tmp_dir}/run-broken/reviews/bucket=1")
