@@ -29,7 +29,7 @@ def updated_review_store(spark: SparkSession, path: str, root: str, period: str
 
 
 def update_review_store(spark: SparkSession, root: str) -> DataFrame:
-    """All reviews after the submissions were applied month by month, each month writing only the buckets it touches."""
+    """All reviews after the submissions were applied month by month, each month writing only what it changes."""
     store = updated_review_store(spark, new_run_dir(spark, "review-store"), root)
     return store.read("reviews").select(*REVIEWS.fieldNames())
 
@@ -40,7 +40,7 @@ UPDATE_REVIEW_STORE_SQL = "WITH " + MERGED_STORE_SQL + "\nSELECT * FROM merged"
 def update_book_tfidf(spark: SparkSession, root: str) -> DataFrame:
     """tf-idf of each book's reviews after the submissions, from term counts corrected batch by batch."""
     store = updated_review_store(spark, new_run_dir(spark, "review-store"), root)
-    return text.tfidf(store.read("term_counts"))
+    return text.tfidf(text.unpacked_counts(text.packed_counts(store.read("term_counts")).checkpoint()))
 
 
 UPDATE_BOOK_TFIDF_SQL = (
